@@ -73,6 +73,8 @@ def read_feed_stream(
 ) -> DataFrame:
     """The topic as a stream from files that hold its messages (Parquet, Kafka's columns).
 
+    `path` is a folder of Parquet files, a glob, or one Parquet file.
+
     The file source keeps its own log of the files it has consumed, so a
     restart with the same checkpoint resumes where it stopped. Capping
     files per trigger caps messages per batch when each file holds at most
@@ -81,7 +83,15 @@ def read_feed_stream(
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
+
+
+def stream_path(path: str) -> str:
+    """A file stream needs a folder or a glob; one file is read through a one-name glob."""
+    if path.rstrip("/").endswith(".parquet") and not any(ch in path for ch in "*?[]{}"):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return f"{folder}/{{{name}}}"
+    return path
 
 
 def read_kafka_stream(
