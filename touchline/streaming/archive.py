@@ -175,13 +175,18 @@ class LiveJob:
 
 def start_live_job(
     messages: DataFrame,
-    job: LiveJob,
+    job: BatchSink,
     checkpoint: str,
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the live job over a stream of topic messages (Kafka's columns)."""
+    """Start the live job (or any batch function) over a stream of topic messages (Kafka's columns).
+
+    The default trigger starts a micro-batch every 10 seconds while data
+    remains; `available_now` drains what the topic holds, in batches that
+    respect the source's per-trigger cap, and stops.
+    """
     decoded = decode_events(messages, keep=tuple(POSITION_COLUMNS))
     writer = decoded.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     if name:
