@@ -44,13 +44,16 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def clock_micros(c: str | Column = "timestamp") -> Column:
-    """Microseconds encoded by an 'HH:MM:SS.mmm' clock, NULL when it does not parse."""
+    """Microseconds encoded by an 'HH:MM:SS.mmm' clock, NULL when it does not parse.
+
+    One regular-expression check per row; the fields then sit at fixed positions.
+    """
     text = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, CLOCK_PATTERN, i).cast("long")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("long")
 
-    micros = ((part(1) * 60 + part(2)) * 60 + part(3)) * 1_000_000 + part(4) * 1_000
+    micros = ((part(1, 2) * 60 + part(4, 2)) * 60 + part(7, 2)) * 1_000_000 + part(10, 3) * 1_000
     return F.when(text.rlike(CLOCK_PATTERN), micros)
 
 

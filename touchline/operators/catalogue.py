@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from touchline.schema import FIXTURE_COLUMNS
 
 
-def fixtures_latest(fixtures: DataFrame) -> DataFrame:
+def fixtures_latest(fixtures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One current listing per match: the one with the greatest last_updated.
 
     `max_by` is an ordinary aggregate, so each task reduces its listings
     before the shuffle and a match listed many times never lands whole in
-    one task.
+    one task. `columns` (default: all) limits the listing to what a job
+    needs, so the scan reads only those columns.
     """
-    cols = [c for c in FIXTURE_COLUMNS if c != "match_id"]
+    cols = [c for c in (columns or FIXTURE_COLUMNS) if c != "match_id"]
     latest = fixtures.groupBy("match_id").agg(
         F.max_by(F.struct(*cols), F.col("last_updated")).alias("_listing")
     )

@@ -85,7 +85,7 @@ def out_of_order_messages(decoded: DataFrame) -> DataFrame:
     delay_us is its delivery time minus that of the first message of the
     match delivered with a larger index. That first message always sets a
     new running maximum, so it is the "record" with the smallest index above
-    the late one, found with a forward-looking window in index order.
+    the late one.
     Both windows are partitioned by match, bounded by a match's length.
     """
     rows = decoded.where(F.col("match_id").isNotNull() & F.col("index").isNotNull()).select(
@@ -99,11 +99,18 @@ def out_of_order_messages(decoded: DataFrame) -> DataFrame:
     marked = ranked.withColumn("_late", late).withColumn(
         "_record_time", F.when(record, F.col("delivered_at"))
     )
-    # Records of equal index sort before a late message, so only larger indexes follow it.
-    by_index = Window.partitionBy("match_id").orderBy(
-        F.col("index"), F.col("_record_time").isNull(), "delivered_at", "partition", "offset"
-    ).rowsBetween(1, Window.unboundedFollowing)
-    found = marked.withColumn("_first_above", F.first("_record_time", ignorenulls=True).over(by_index))
+    # Walk the match in descending index order, where the record just above a
+    # late message comes just before it. A frame that only grows is computed
+    # incrementally, unlike a frame reaching to the end of the partition.
+    # Records of equal index sort after the late message here, so they never count.
+    by_index_desc = Window.partitionBy("match_id").orderBy(
+        F.col("index").desc(),
+        F.col("_record_time").isNotNull(),
+        F.col("delivered_at").desc(),
+        F.col("partition").desc(),
+        F.col("offset").desc(),
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    found = marked.withColumn("_first_above", F.last("_record_time", ignorenulls=True).over(by_index_desc))
     return found.where(F.col("_late")).select(
         "partition",
         "offset",

@@ -34,7 +34,7 @@ def select_matches(
 def assign_sides(spark: SparkSession, root: str) -> DataFrame:
     """Home and away team of every listed or archived match."""
     t = Tables(spark, root)
-    return catalogue.assign_sides(t.history, t.fixtures_latest)
+    return catalogue.assign_sides(t.history, t.sides)
 
 
 # --- archive statistics ----------------------------------------------------
@@ -173,12 +173,12 @@ def team_shots_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def first_half_features(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return features.first_half_features(t.history, t.fixtures_latest)
+    return features.first_half_features(t.history, t.sides)
 
 
 def match_features_latest(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return features.match_features_latest(t.window_tables, t.fixtures_latest)
+    return features.match_features_latest(t.window_tables, t.sides)
 
 
 def align_features(spark: SparkSession, root: str) -> DataFrame:

@@ -48,9 +48,19 @@ class Tables:
     def provider_events(self) -> DataFrame:
         return read_provider_events(self.spark, self.path("provider_events"))
 
+    @cached_property
+    def kickoffs(self) -> DataFrame:
+        """Current kick-off of every listed match: (match_id, kickoff)."""
+        return fixtures_latest(self.fixtures, ["kickoff"])
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        """Current home and away team of every listed match: (match_id, home_team, away_team)."""
+        return fixtures_latest(self.fixtures, ["home_team", "away_team"])
+
     @cached_property
     def timed_history(self) -> DataFrame:
-        return with_event_time(self.history, self.fixtures_latest)
+        return with_event_time(self.history, self.kickoffs)
 
     @cached_property
     def window_tables(self) -> DataFrame:
