@@ -97,3 +97,18 @@ def test_catalogue_merge_updates_and_inserts(spark, data_dir, scratch):
     maintenance.merge_catalogue(spark, path, first)
     merged = maintenance.merge_catalogue(spark, path, fx)
     assert_same_rows(merged.collect(), catalogue.fixtures_latest(fx).collect())
+
+
+def test_published_match_folder_keeps_seq_order(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.1"
+    fx = spark.read.parquet(f"{root}/fixtures.parquet")
+    pe = spark.read.schema(PROVIDER_SCHEMA).parquet(f"{root}/provider_events.parquet")
+    some = pe.select("match_id").distinct().limit(1).collect()[0].match_id
+    comp = fx.where(F.col("match_id") == some).select("competition_id", "season_id").collect()[0]
+    msgs = topic.match_messages(fx, pe, comp.competition_id, comp.season_id)
+    exports.publish_match_messages(msgs, path=f"{scratch}/topic")
+    lines = spark.read.text(f"{scratch}/topic/key={some}").collect()
+    import json
+
+    seqs = [json.loads(r.value)["seq"] for r in lines]
+    assert seqs == sorted(seqs) and len(seqs) == pe.where(F.col("match_id") == some).count()

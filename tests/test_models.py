@@ -118,3 +118,8 @@ def test_label_metadata_keeps_three_classes(spark):
     labelled = df.select("*", outcome_model._label_index())
     meta = labelled.schema[outcome_model.LABEL_INDEX].metadata
     assert meta["ml_attr"]["vals"] == OUTCOME_CLASSES
+
+
+def test_scoring_without_a_bundle_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        models.load_outcome_bundle(spark, f"{scratch}/no-models")

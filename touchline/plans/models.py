@@ -126,6 +126,14 @@ def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return predicted.select("match_id", "label", "prediction", "p_home_win", "p_draw", "p_away_win")
 
 
+def load_outcome_bundle(spark: SparkSession, store: str) -> SavedModel:
+    """The newest saved outcome bundle in `store`; scoring without one is an error."""
+    saved = latest_model(spark, store)
+    if saved is None:
+        raise FileNotFoundError(f"no outcome model saved in {store}")
+    return saved
+
+
 def outcome_bundle(spark: SparkSession, root: str) -> SavedModel:
     """The newest outcome bundle for `root`, trained first when none was saved."""
     store = model_store(spark, "outcome", root)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators import alerts, quality, stats
 from touchline.plans.tables import Tables
+from touchline.session import run_dir
+from touchline.sinks import exports
 from touchline.schema import ARCHIVE_COLUMNS
 from touchline.sources import provider
 from touchline.sources.feed import classify_messages
@@ -24,9 +26,9 @@ def decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("value").cast("string").alias("value"), "reason"
-    )
+    """Failed messages with their value as UTF-8 text, invalid bytes replaced."""
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", text.alias("value"), "reason")
 
 
 def active_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +130,10 @@ def match_messages(fixtures: DataFrame, provider_events: DataFrame, competition_
 def publish_match_events(
     spark: SparkSession, root: str, competition_id: int = 7, season_id: int = 303
 ) -> DataFrame:
-    """One season's matches encoded as messages in index order (see `publish_messages` to send them)."""
+    """Publish one season's matches as JSON messages in index order to a text folder; returns them read back."""
     t = Tables(spark, root)
-    return match_messages(t.fixtures, t.provider_events, competition_id, season_id)
+    messages = match_messages(t.fixtures, t.provider_events, competition_id, season_id)
+    path = f"{run_dir(spark, 'event-topic')}/messages"
+    exports.publish_match_messages(messages, path=path)
+    back = spark.read.schema("match_id bigint, seq int, value string, key string").json(path)
+    return back.select("match_id", "seq", "key", "value")

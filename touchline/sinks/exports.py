@@ -77,3 +77,30 @@ def publish_messages(
     if path is None:
         raise ValueError("give a text folder or a Kafka topic")
     messages.select("key", "value").write.mode("append").json(path)
+
+
+def publish_match_messages(
+    messages: DataFrame,
+    path: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+) -> None:
+    """Send (match_id, seq, key, value) messages so that each match's messages keep seq order.
+
+    One task writes all messages of a match, in seq order: Kafka keeps the
+    order within a key's partition, and a text folder gets one `key=<match>`
+    folder per match whose lines follow seq.
+    """
+    ordered = messages.repartition("key").sortWithinPartitions("key", "seq")
+    if bootstrap_servers:
+        (
+            ordered.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+        return
+    if path is None:
+        raise ValueError("give a text folder or a Kafka topic")
+    ordered.select("match_id", "seq", "value", "key").write.mode("append").partitionBy("key").json(path)
