@@ -43,9 +43,14 @@ def model_store(spark: SparkSession, kind: str, root: str) -> str:
 
 
 def fit_team_model(spark: SparkSession, root: str, store: str | None = None) -> tuple[SavedModel, DataFrame] | None:
-    """Train on the archive and publish a new version; None when the archive is absent or empty."""
-    rows = team_model.training_rows(Tables(spark, root).history)
+    """Train on the archive and publish a new version; None when the archive is absent or empty.
+
+    The training rows (one per match and team) are persisted: the forest
+    reads its input several times, and each read would rescan the archive.
+    """
+    rows = team_model.training_rows(Tables(spark, root).history).persist()
     if rows.isEmpty():
+        rows.unpersist()
         return None
     model = team_model.train(rows)
     saved = save_model(
@@ -105,7 +110,10 @@ def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
     return outcome_model.training_rows(first_half, catalogue.label_by_result(t.fixtures_latest))
 
 
-def fit_outcome_model(spark: SparkSession, root: str, store: str | None = None) -> tuple[SavedModel, DataFrame]:
+def fit_outcome_model(
+    spark: SparkSession, root: str, store: str | None = None
+) -> tuple[SavedModel, PipelineModel, DataFrame]:
+    """Train and publish a new outcome bundle; the training rows (one per match) stay persisted."""
     rows = outcome_training_rows(spark, root).persist()
     model = outcome_model.train(rows)
     saved = save_model(
@@ -116,13 +124,13 @@ def fit_outcome_model(spark: SparkSession, root: str, store: str | None = None)
         OUTCOME_CLASSES,
         outcome_model.feature_order(model),
     )
-    return saved, rows
+    return saved, model, rows
 
 
 def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Train and save the outcome bundle; every training match with label, prediction and probabilities."""
-    saved, rows = fit_outcome_model(spark, root)
-    predicted = outcome_model.predict(saved.load(), rows, keys=("match_id", "label"))
+    _, model, rows = fit_outcome_model(spark, root)
+    predicted = outcome_model.predict(model, rows, keys=("match_id", "label"))
     return predicted.select("match_id", "label", "prediction", "p_home_win", "p_draw", "p_away_win")
 
 
