@@ -9,6 +9,7 @@ the operator.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -81,15 +82,24 @@ def latest_model(spark: SparkSession, store: str) -> SavedModel | None:
 
 
 class ModelCache:
-    """Keeps the loaded model of a store and reloads it only when a newer version appears."""
+    """Keeps the loaded model of a store and reloads it only when a newer version appears.
 
-    def __init__(self, spark: SparkSession, store: str):
+    The manifest is read at most every `refresh_seconds` (0: on every call).
+    """
+
+    def __init__(self, spark: SparkSession, store: str, refresh_seconds: float = 0.0):
         self.spark = spark
         self.store = store
+        self.refresh_seconds = refresh_seconds
         self._saved: SavedModel | None = None
         self._model: PipelineModel | None = None
+        self._checked = float("-inf")
 
     def get(self) -> tuple[SavedModel, PipelineModel] | None:
+        now = time.monotonic()
+        if self._saved is not None and now - self._checked < self.refresh_seconds:
+            return self._saved, self._model
+        self._checked = now
         newest = latest_model(self.spark, self.store)
         if newest is None:
             return None

@@ -91,20 +91,36 @@ def seed_archive(history: DataFrame, archive_path: str) -> None:
 def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_history: str | None = None) -> DataFrame:
     """Archive rows of the matches in `batch`, reading only their partitions.
 
-    `base_history` is an optional read-only archive the live job appends
-    beside (rows archived before it started); its rows count too.
+    The batch's match folders are read by path, so neither listing nor
+    scanning grows with the rest of the archive. Above MAX_LITERAL_MATCHES
+    matches the whole archive is read through a semi join instead, and
+    partition pruning happens at run time. `base_history` is an optional
+    read-only archive the live job appends beside (rows archived before it
+    started); its rows count too, through a filter pushed into its scan.
     """
-    archive = read_archive(spark, archive_path)
-    if base_history:
-        base = read_history(spark, base_history).select(
-            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
-        )
-        archive = archive.unionByName(base)
     ids_df = batch.where(F.col("match_id").isNotNull()).select("match_id").distinct()
     ids = [r.match_id for r in ids_df.limit(MAX_LITERAL_MATCHES + 1).collect()]
     if len(ids) <= MAX_LITERAL_MATCHES:
-        return archive.where(F.col("match_id").isin(ids))
-    return archive.join(ids_df, "match_id", "left_semi")
+        root = archive_path.rstrip("/")
+        if ids:
+            paths = [f"{root}/match_id={i}" for i in ids]
+            archive = spark.read.schema(ARCHIVE_STREAM_SCHEMA).option("basePath", root).parquet(*paths)
+            archive = archive.select(*ARCHIVE_STREAM_COLUMNS)
+        else:
+            archive = spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA)
+        keep = F.col("match_id").isin(ids)
+    else:
+        archive = read_archive(spark, archive_path).join(ids_df, "match_id", "left_semi")
+        keep = None
+    if base_history:
+        base = read_history(spark, base_history)
+        base = base.where(keep) if keep is not None else base.join(ids_df, "match_id", "left_semi")
+        archive = archive.unionByName(
+            base.select(
+                F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
+            )
+        )
+    return archive
 
 
 @dataclass
@@ -117,7 +133,8 @@ class LiveJob:
     read-only `base_history`, when given), and
     predictions_sink those statistics scored by the newest team model in
     `model_store` (nothing when none is saved; a scoring error is logged and
-    the stream goes on).
+    the stream goes on). The store is checked for a newer model at most
+    every `model_refresh_seconds`.
     """
 
     archive_path: str
@@ -128,6 +145,7 @@ class LiveJob:
     cumulative_sink: BatchSink | None = None
     predictions_sink: BatchSink | None = None
     model_store: str | None = None
+    model_refresh_seconds: float = 30.0
 
     def __post_init__(self):
         self._models: ModelCache | None = None
@@ -157,7 +175,7 @@ class LiveJob:
     def _score(self, spark: SparkSession, cumulative: DataFrame, epoch_id: int) -> None:
         try:
             if self._models is None:
-                self._models = ModelCache(spark, self.model_store)
+                self._models = ModelCache(spark, self.model_store, self.model_refresh_seconds)
             loaded = self._models.get() if self.model_store else None
             if loaded is None:
                 return
