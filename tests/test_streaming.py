@@ -142,3 +142,9 @@ def test_live_predictions_follow_the_rule(spark, data_dir):
     assert rows
     agree = sum(r.prediction == (1.0 if r.avg_xg > 0.1 else 0.0) for r in rows)
     assert agree >= 0.95 * len(rows)
+
+
+def test_changelog_compaction_keeps_current_rows(spark, data_dir, scratch):
+    state = run_stateful(spark, live_streams.match_state_stream(stream_of(spark, data_dir, scratch)), scratch, ["match_id", "team"])
+    compacted = live_streams.compact_changelog(spark, f"{scratch}/state", ["match_id", "team"], f"{scratch}/compacted")
+    assert_same_rows(compacted.select(*state.columns).collect(), state.collect())

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators import alerts, catalogue, features, stats, windows
 from touchline.plans.tables import Tables
-from touchline.schema import ARCHIVE_COLUMNS
 from touchline.sources import provider
 
 
@@ -183,7 +182,3 @@ def match_features_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def align_features(spark: SparkSession, root: str) -> DataFrame:
     return features.align_features(match_features_latest(spark, root))
-
-
-def archive_rows(df: DataFrame) -> DataFrame:
-    return df.select(*ARCHIVE_COLUMNS)

@@ -105,6 +105,23 @@ def read_changelog(spark: SparkSession, table_path: str, keys: Sequence[str], sc
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, table_path: str, keys: Sequence[str], target: str) -> DataFrame:
+    """Write the current row of every key to `target` as one batch folder.
+
+    A changelog gains a folder per micro-batch; reading it regroups them all.
+    Compacting into a new table (then pointing readers at it) keeps reads
+    proportional to the number of keys. The last batch id is kept, so the
+    compacted table can take further batches from the same stream.
+    """
+    log = spark.read.parquet(table_path)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    last = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    current = last.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    top = log.agg(F.max("batch")).collect()[0][0]
+    current.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={top}")
+    return read_changelog(spark, target, keys)
+
+
 def start_stateful(
     aggregated: DataFrame,
     table_path: str,
