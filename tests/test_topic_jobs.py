@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from tests.compare import assert_same_rows
 from touchline.operators import quality
 from touchline.plans import topic
@@ -25,8 +27,9 @@ def test_duplicate_messages_brute_force(spark, data_dir):
     assert expected, "the topic has repeated messages"
 
 
-def test_out_of_order_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder, bucket", [("sf0.01", 4096), ("sf0.01", 7), ("odd", 5)])
+def test_out_of_order_brute_force(spark, data_dir, folder, bucket):
+    root = f"{data_dir}/{folder}"
     rows = (
         Tables(spark, root)
         .decoded_feed.select("partition", "offset", "match_id", "index", "delivered_at")
@@ -46,7 +49,7 @@ def test_out_of_order_brute_force(spark, data_dir):
                 delay = m.delivered_at - first.delivered_at
                 us = (delay.days * 86400 + delay.seconds) * 1_000_000 + delay.microseconds
                 expected.append((m.partition, m.offset, match_id, m["index"], max(b["index"] for b in before), us))
-    result = topic.out_of_order_messages(spark, root)
+    result = quality.out_of_order_messages(Tables(spark, root).decoded_feed, index_bucket=bucket)
     assert_same_rows(result.collect(), expected)
     assert expected, "the topic has late messages"
 
@@ -92,3 +95,18 @@ def test_active_match_history_keeps_copies(spark, data_dir):
     ids = {r.match_id for r in t.decoded_feed.select("match_id").distinct().collect() if r.match_id is not None}
     expected = [r for r in t.history.collect() if r.match_id in ids]
     assert_same_rows(topic.active_match_history(spark, root).collect(), expected)
+
+
+@pytest.mark.parametrize("bucket", [4096, 3])
+def test_order_events_brute_force(spark, bucket):
+    from touchline.sources.provider import order_events
+
+    # Rows made up for the test: repeated indexes, NULL indexes and a NULL match.
+    rows = [(m, i, f"e{k}") for k, (m, i) in enumerate([(1, 5), (1, 2), (1, 2), (1, None), (1, 9), (2, 1), (None, 3), (None, 1)])]
+    df = spark.createDataFrame(rows, "match_id bigint, index int, id string")
+    got = sorted((r.match_id or 0, r.id, r.seq) for r in order_events(df, bucket_size=bucket).collect())
+    expected = []
+    for m in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == m), key=lambda r: (r[1] is None, r[1] or 0, r[2]))
+        expected += [(m or 0, r[2], i + 1) for i, r in enumerate(ordered)]
+    assert got == sorted(expected)

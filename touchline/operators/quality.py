@@ -75,49 +75,86 @@ def duplicate_messages(decoded: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") >= 2)
 
 
-def out_of_order_messages(decoded: DataFrame) -> DataFrame:
+# Index values per lookup bucket when finding the first larger index delivered.
+LATE_INDEX_BUCKET = 4096
+
+
+def out_of_order_messages(decoded: DataFrame, index_bucket: int = LATE_INDEX_BUCKET) -> DataFrame:
     """Messages delivered after a message of the same match with a larger index.
 
     Input: decoded messages with `partition`, `offset` and the delivery time
     `delivered_at`. Delivery order within a match is (delivered_at,
-    partition, offset).
-    max_index_before is the largest index delivered before the message;
-    delay_us is its delivery time minus that of the first message of the
-    match delivered with a larger index. That first message always sets a
-    new running maximum, so it is the "record" with the smallest index above
-    the late one.
-    Both windows are partitioned by match, bounded by a match's length.
+    partition, offset). max_index_before is the largest index delivered
+    before the message; delay_us is its delivery time minus that of the first
+    message of the match delivered with a larger index.
+
+    No window runs over all messages of a match. The running maximum is
+    taken inside (match, delivery minute) groups and carried across minutes
+    by a small per-minute aggregate. The first message delivered with a
+    larger index always set a new running maximum (a "record"), and records
+    rise in index as they are delivered, so it is the record with the smallest
+    index above the late one: looked up inside (match, index bucket) groups,
+    then in the nearest higher bucket that holds a record.
     """
     rows = decoded.where(F.col("match_id").isNotNull() & F.col("index").isNotNull()).select(
-        "partition", "offset", "match_id", "index", "delivered_at"
+        "partition", "offset", "match_id", "index", "delivered_at",
+        F.date_trunc("minute", "delivered_at").alias("_minute"),
+    )
+    minute_max = rows.groupBy("match_id", "_minute").agg(F.max("index").alias("_minute_max"))
+    earlier_minutes = Window.partitionBy("match_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = minute_max.select("match_id", "_minute", F.max("_minute_max").over(earlier_minutes).alias("_carried"))
+    earlier_in_minute = (
+        Window.partitionBy("match_id", "_minute")
+        .orderBy("delivered_at", "partition", "offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = (
+        rows.withColumn("_inside", F.max("index").over(earlier_in_minute))
+        .join(carried, ["match_id", "_minute"])
+        .withColumn("max_index_before", F.greatest("_inside", "_carried"))
+    )
+    before = F.col("max_index_before")
+    marked = ranked.select(
+        "partition", "offset", "match_id", "index", "delivered_at", "max_index_before",
+        (before > F.col("index")).alias("_late"),
+        F.when(before.isNull() | (F.col("index") > before), F.col("delivered_at")).alias("_record_time"),
+        F.floor(F.col("index") / index_bucket).alias("_bucket"),
+    ).where(F.col("_late") | F.col("_record_time").isNotNull())
+
+    # First record of every bucket, and for each bucket the first record of the nearest higher one.
+    firsts = (
+        marked.where(F.col("_record_time").isNotNull())
+        .groupBy("match_id", "_bucket")
+        .agg(F.min_by("_record_time", "index").alias("_bucket_first"))
+    )
+    late_buckets = marked.where(F.col("_late")).select("match_id", "_bucket").distinct()
+    higher = Window.partitionBy("match_id").orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_first = late_buckets.join(firsts, ["match_id", "_bucket"], "full").select(
+        "match_id", "_bucket", F.last("_bucket_first", ignorenulls=True).over(higher).alias("_next_first")
     )
-    delivered = Window.partitionBy("match_id").orderBy("delivered_at", "partition", "offset")
-    before = delivered.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("max_index_before", F.max("index").over(before))
-    late = F.col("max_index_before") > F.col("index")
-    record = F.col("max_index_before").isNull() | (F.col("index") > F.col("max_index_before"))
-    marked = ranked.withColumn("_late", late).withColumn(
-        "_record_time", F.when(record, F.col("delivered_at"))
+    # Inside a bucket, walk down the index: the record just above a late message comes just before it.
+    # Records of equal index sort after the late message, so they never count.
+    down = (
+        Window.partitionBy("match_id", "_bucket")
+        .orderBy(
+            F.col("index").desc(),
+            F.col("_record_time").isNotNull(),
+            F.col("delivered_at").desc(),
+            F.col("partition").desc(),
+            F.col("offset").desc(),
+        )
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Walk the match in descending index order, where the record just above a
-    # late message comes just before it. A frame that only grows is computed
-    # incrementally, unlike a frame reaching to the end of the partition.
-    # Records of equal index sort after the late message here, so they never count.
-    by_index_desc = Window.partitionBy("match_id").orderBy(
-        F.col("index").desc(),
-        F.col("_record_time").isNotNull(),
-        F.col("delivered_at").desc(),
-        F.col("partition").desc(),
-        F.col("offset").desc(),
-    ).rowsBetween(Window.unboundedPreceding, -1)
-    found = marked.withColumn("_first_above", F.last("_record_time", ignorenulls=True).over(by_index_desc))
-    return found.where(F.col("_late")).select(
+    found = marked.withColumn("_above", F.last("_record_time", ignorenulls=True).over(down)).where(F.col("_late"))
+    found = found.join(next_first, ["match_id", "_bucket"], "left")
+    first_above = F.coalesce(F.col("_above"), F.col("_next_first"))
+    return found.select(
         "partition",
         "offset",
         "match_id",
         "index",
         "max_index_before",
-        F.timestamp_diff("MICROSECOND", F.col("_first_above"), F.col("delivered_at")).alias("delay_us"),
+        F.timestamp_diff("MICROSECOND", first_above, F.col("delivered_at")).alias("delay_us"),
     )
 
 

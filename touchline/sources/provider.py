@@ -61,11 +61,31 @@ def encode_events(
     return events.select(*keep, F.col(key_column).cast("string").alias("key"), value.alias("value"))
 
 
-def order_events(events: DataFrame) -> DataFrame:
+# Index values per numbering bucket: a match is numbered bucket by bucket.
+ORDER_BUCKET = 4096
+_LAST_BUCKET = 2**62
+
+
+def order_events(events: DataFrame, bucket_size: int = ORDER_BUCKET) -> DataFrame:
     """Adds `seq`, the 1-based position of each event in its match by index, ties by id.
 
-    The window is partitioned by match, whose size is bounded by the length
-    of a football match, never by a team or a season.
+    Events are numbered inside (match, index bucket) groups, and each bucket
+    starts after the events of the match's earlier buckets, counted by a
+    small aggregate. No window group is larger than one bucket, so a match
+    with very many events is spread over many tasks.
     """
-    w = Window.partitionBy("match_id").orderBy(F.col("index").asc_nulls_last(), F.col("id").asc_nulls_last())
-    return events.withColumn("seq", F.row_number().over(w))
+    bucket = F.coalesce(F.floor(F.col("index") / bucket_size), F.lit(_LAST_BUCKET)).alias("_bucket")
+    keyed = events.select("*", bucket)
+    counts = keyed.groupBy("match_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("match_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("match_id").alias("_m"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy("match_id", "_bucket").orderBy(
+        F.col("index").asc_nulls_last(), F.col("id").asc_nulls_last()
+    )
+    ranked = keyed.withColumn("_rn", F.row_number().over(within))
+    joined = ranked.join(
+        offsets, F.col("match_id").eqNullSafe(F.col("_m")) & (F.col("_bucket") == F.col("_b"))
+    )
+    return joined.select(*events.columns, (F.col("_offset") + F.col("_rn")).cast("int").alias("seq"))
