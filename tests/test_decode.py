@@ -69,3 +69,33 @@ def test_quarantine_query_splits_all_messages(spark, data_dir):
     total = read_feed(spark, f"{root}/feed_messages.parquet").count()
     clean = classify_messages(read_feed(spark, f"{root}/feed_messages.parquet")).where(F.col("reason").isNull())
     assert clean.count() + bad.count() == total
+
+
+def test_split_topic_archives_clean_and_quarantines_the_rest(spark, data_dir, scratch):
+    from touchline.plans import maintenance
+    from touchline.streaming.archive import read_archive
+
+    root = f"{data_dir}/sf0.01"
+    bad = maintenance.split_topic(spark, f"{root}/feed_messages.parquet", f"{scratch}/a", f"{scratch}/q")
+    clean = read_archive(spark, f"{scratch}/a")
+    assert bad.count() > 0 and clean.count() + bad.count() == 4813
+    keys = {(r.partition, r.offset) for r in bad.collect()}
+    assert not keys & {(r.partition, r.offset) for r in clean.select("partition", "offset").collect()}
+
+
+def test_live_job_quarantine_sink(spark, data_dir, scratch):
+    from touchline.sources.feed import read_feed_stream
+    from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, start_live_job
+    from touchline.streaming.live import changelog_writer
+
+    root = f"{data_dir}/sf0.01"
+    checkpoint = f"{scratch}/cp"
+    job = LiveJob(f"{scratch}/archive", ingest_tag(spark, checkpoint), quarantine_sink=changelog_writer(f"{scratch}/q"))
+    messages = read_feed_stream(spark, f"{root}/feed_messages.parquet")
+    start_live_job(messages, job, checkpoint, available_now=True, quarantine=True).awaitTermination()
+    assert read_archive(spark, job.archive_path).count() == 4813
+    from touchline.plans import topic
+
+    expected = topic.decode_quarantine(spark, root).collect()
+    got = spark.read.parquet(f"{scratch}/q").drop("batch").collect()
+    assert sorted(got) == sorted(expected)

@@ -25,7 +25,7 @@ from touchline.ml import team_model
 from touchline.ml.store import ModelCache
 from touchline.operators.stats import event_feed, match_team_stats, team_stats
 from touchline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
-from touchline.sources.feed import decode_events
+from touchline.sources.feed import classify_messages, decode_events
 from touchline.sources.tables import read_history
 
 log = logging.getLogger(__name__)
@@ -127,8 +127,10 @@ def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_hi
 class LiveJob:
     """What the live job does with every micro-batch, in order.
 
-    feed_sink gets the compact event view, stats_sink the batch's team
-    statistics, then the batch is archived; cumulative_sink gets match-to-date
+    feed_sink gets the compact event view, quarantine_sink the messages that
+    are not clean events (partition, offset, value text, reason; the batch
+    must come from `start_live_job(..., quarantine=True)`), stats_sink the
+    batch's team statistics, then every message is archived; cumulative_sink gets match-to-date
     statistics of the batch's matches read back from the archive (plus the
     read-only `base_history`, when given), and
     predictions_sink those statistics scored by the newest team model in
@@ -141,6 +143,7 @@ class LiveJob:
     tag: str
     base_history: str | None = None
     feed_sink: BatchSink | None = None
+    quarantine_sink: BatchSink | None = None
     stats_sink: BatchSink | None = None
     cumulative_sink: BatchSink | None = None
     predictions_sink: BatchSink | None = None
@@ -156,6 +159,10 @@ class LiveJob:
         try:
             if self.feed_sink:
                 self.feed_sink(event_feed(batch), epoch_id)
+            if self.quarantine_sink:
+                bad = batch.where(F.col("reason").isNotNull())
+                text = F.make_valid_utf8(F.col("value").cast("string")).alias("value")
+                self.quarantine_sink(bad.select("partition", "offset", text, "reason"), epoch_id)
             if self.stats_sink:
                 self.stats_sink(team_stats(batch), epoch_id)
             archive_batch(batch, epoch_id, self.archive_path, self.tag)
@@ -198,6 +205,7 @@ def start_live_job(
     processing_time: str | None = "10 seconds",
     available_now: bool = False,
     name: str | None = None,
+    quarantine: bool = False,
 ) -> StreamingQuery:
     """Start the live job (or any batch function) over a stream of topic messages (Kafka's columns).
 
@@ -205,7 +213,10 @@ def start_live_job(
     remains; `available_now` drains what the topic holds, in batches that
     respect the source's per-trigger cap, and stops.
     """
-    decoded = decode_events(messages, keep=tuple(POSITION_COLUMNS))
+    if quarantine:
+        decoded = classify_messages(messages, keep=tuple(POSITION_COLUMNS))
+    else:
+        decoded = decode_events(messages, keep=tuple(POSITION_COLUMNS))
     writer = decoded.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
