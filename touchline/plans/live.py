@@ -18,9 +18,13 @@ from touchline.streaming import live
 from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, start_live_job
 from touchline.streaming.live import changelog_writer, read_changelog
 
+# Files of the topic folder read per micro-batch: bounds a batch when the topic
+# dump is a large folder of files (with Kafka, cap offsets per trigger instead).
+FILES_PER_TRIGGER = 64
+
 
 def _decoded_stream(spark: SparkSession, root: str) -> DataFrame:
-    messages = read_feed_stream(spark, table_path(root, "feed_messages"))
+    messages = read_feed_stream(spark, table_path(root, "feed_messages"), FILES_PER_TRIGGER)
     return decode_events(messages, keep=("partition", "offset"))
 
 
@@ -40,7 +44,7 @@ def stream_archive_events(spark: SparkSession, root: str) -> DataFrame:
         tag=ingest_tag(spark, checkpoint),
         feed_sink=changelog_writer(f"{run}/feed"),
     )
-    messages = read_feed_stream(spark, table_path(root, "feed_messages"))
+    messages = read_feed_stream(spark, table_path(root, "feed_messages"), FILES_PER_TRIGGER)
     start_live_job(messages, job, checkpoint, available_now=True).awaitTermination()
     return read_archive(spark, job.archive_path)
 
@@ -60,7 +64,7 @@ def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
         predictions_sink=changelog_writer(f"{run}/result") if with_model else None,
         model_store=store,
     )
-    messages = read_feed_stream(spark, table_path(root, "feed_messages"))
+    messages = read_feed_stream(spark, table_path(root, "feed_messages"), FILES_PER_TRIGGER)
     start_live_job(messages, job, checkpoint, available_now=True).awaitTermination()
     return f"{run}/result"
 
