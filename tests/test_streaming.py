@@ -148,3 +148,19 @@ def test_changelog_compaction_keeps_current_rows(spark, data_dir, scratch):
     state = run_stateful(spark, live_streams.match_state_stream(stream_of(spark, data_dir, scratch)), scratch, ["match_id", "team"])
     compacted = live_streams.compact_changelog(spark, f"{scratch}/state", ["match_id", "team"], f"{scratch}/compacted")
     assert_same_rows(compacted.select(*state.columns).collect(), state.collect())
+
+
+def test_stateful_stream_survives_restart(spark, data_dir, scratch):
+    feed = read_feed(spark, f"{data_dir}/sf0.01/feed_messages.parquet")
+    topic = f"{scratch}/topic"
+    feed.where(F.col("partition") < 3).write.parquet(f"{topic}/part-a")
+    decoded = decode_events(spark.readStream.schema(feed.schema).parquet(f"{topic}/*"))
+    aggregated = live_streams.match_state_stream(decoded)
+    live_streams.start_stateful(aggregated, f"{scratch}/state", f"{scratch}/cp", available_now=True).awaitTermination()
+    feed.where(F.col("partition") >= 3).write.parquet(f"{topic}/part-b")
+    decoded = decode_events(spark.readStream.schema(feed.schema).parquet(f"{topic}/*"))
+    aggregated = live_streams.match_state_stream(decoded)
+    live_streams.start_stateful(aggregated, f"{scratch}/state", f"{scratch}/cp", available_now=True).awaitTermination()
+    result = live_streams.read_changelog(spark, f"{scratch}/state", ["match_id", "team"])
+    expected = stats.match_team_stats(decoded_batch(spark, data_dir).where("match_id IS NOT NULL"))
+    assert_same_rows(result.select(*expected.columns).collect(), expected.collect())

@@ -15,7 +15,8 @@ from touchline.sources.feed import decode_events, read_feed_stream
 from touchline.sources.tables import table_path
 from touchline.session import run_dir
 from touchline.streaming import live
-from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, start_live_job
+from touchline.sources.tables import read_history
+from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, seed_archive, start_live_job
 from touchline.streaming.live import changelog_writer, read_changelog
 
 # Files of the topic folder read per micro-batch: bounds a batch when the topic
@@ -50,8 +51,10 @@ def stream_archive_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
+    """Adopt the archive into the live layout (partitioned by match), then run the live job over the topic."""
     run = run_dir(spark, "cumulative")
     checkpoint = f"{run}/checkpoint"
+    seed_archive(read_history(spark, table_path(root, "event_history")), f"{run}/archive")
     store = None
     if with_model:
         store = model_store(spark, "team", root)
@@ -59,7 +62,6 @@ def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
     job = LiveJob(
         archive_path=f"{run}/archive",
         tag=ingest_tag(spark, checkpoint),
-        base_history=table_path(root, "event_history"),
         cumulative_sink=None if with_model else changelog_writer(f"{run}/result"),
         predictions_sink=changelog_writer(f"{run}/result") if with_model else None,
         model_store=store,

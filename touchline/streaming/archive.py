@@ -81,7 +81,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def seed_archive(history: DataFrame, archive_path: str) -> None:
-    """Write archive rows that did not come from the topic (no partition and offset)."""
+    """Adopt archive rows that did not come from the topic (no partition and offset) into the live layout.
+
+    Partitioned by match like every live batch, so the live job reads any
+    match's history by path.
+    """
     seeded = history.select(
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
     )
