@@ -74,41 +74,27 @@ def first_half_features(events: DataFrame, fixtures_latest_df: DataFrame) -> Dat
     return per_match.select("match_id", *features)
 
 
-def window_sides(tables: DataFrame, fixtures_latest_df: DataFrame) -> DataFrame:
-    """Sides for the latest-window features.
-
-    Listed matches take the catalogue's teams; others take as home the team
-    with the earliest first window (ties by name) and as away the next one.
-    """
-    listed = fixtures_latest_df.select("match_id", "home_team", "away_team")
-    firsts = (
-        tables.groupBy("match_id", "team_name")
-        .agg(F.min("window_start").alias("_first"))
-        .join(listed.select("match_id"), "match_id", "left_anti")
-    )
-    w = Window.partitionBy("match_id").orderBy("_first", "team_name")
-    ranked = firsts.withColumn("_side", F.row_number().over(w))
-    unlisted = (
-        ranked.groupBy("match_id")
-        .agg(
-            F.max(F.when(F.col("_side") == 1, F.col("team_name"))).alias("home_team"),
-            F.max(F.when(F.col("_side") == 2, F.col("team_name"))).alias("away_team"),
-        )
-        .where(F.col("away_team").isNotNull())
-    )
-    return listed.unionByName(unlisted)
-
-
 def match_features_latest(tables: DataFrame, fixtures_latest_df: DataFrame) -> DataFrame:
     """The 16 features from each side's latest window rows, for matches where both sides have windows.
 
-    possession_count = latest possession_percentage; shots, xg = latest
-    window with shots; passes, completed_passes, pass_completion (percent / 100)
-    = latest window with passes; duels and tackles are not measured per
-    window and are 0.
+    Sides: listed matches take the catalogue's teams; others take as home
+    the team with the earliest first window (ties by name) and as away the
+    next one. possession_count = latest possession_percentage; shots, xg =
+    latest window with shots; passes, completed_passes, pass_completion
+    (percent / 100) = latest window with passes; duels and tackles are not
+    measured per window and are 0. Every team row gets its side in one pass,
+    so the window tables are computed once.
     """
-    latest = latest_team_stats(tables).withColumnRenamed("team_name", "team")
-    sides = window_sides(tables, fixtures_latest_df)
+    latest = latest_team_stats(tables, with_first_window=True)
+    listed = fixtures_latest_df.select("match_id", "home_team", "away_team", F.lit(True).alias("_listed"))
+    order = Window.partitionBy("match_id").orderBy("first_window", "team_name")
+    ranked = latest.withColumn("_rank", F.row_number().over(order)).join(listed, "match_id", "left")
+    side = F.when(
+        F.col("_listed").isNotNull(),
+        F.when(F.col("team_name") == F.col("home_team"), F.lit("home")).when(
+            F.col("team_name") == F.col("away_team"), F.lit("away")
+        ),
+    ).otherwise(F.when(F.col("_rank") == 1, F.lit("home")).when(F.col("_rank") == 2, F.lit("away")))
     values = {
         "possession_count": F.col("possession_percentage"),
         "shots": F.col("shots_count"),
@@ -117,9 +103,14 @@ def match_features_latest(tables: DataFrame, fixtures_latest_df: DataFrame) -> D
         "completed_passes": F.col("completed_passes"),
         "pass_completion": F.col("pass_completion_pct") / F.lit(100.0),
     }
-    per_match = latest.join(sides, "match_id").groupBy("match_id").agg(
-        *[F.count_if(F.col("team") == F.col(f"{side}_team")).alias(f"_has_{side}") for side in SIDES],
-        *[_side_sum(side, values[stat]).alias(f"{side}_{stat}") for side in SIDES for stat in values],
+    sided = ranked.withColumn("_side", side).where(F.col("_side").isNotNull())
+    per_match = sided.groupBy("match_id").agg(
+        *[F.count_if(F.col("_side") == s).alias(f"_has_{s}") for s in SIDES],
+        *[
+            F.coalesce(F.sum(F.when(F.col("_side") == s, v)), F.lit(0)).cast("double").alias(f"{s}_{stat}")
+            for s in SIDES
+            for stat, v in values.items()
+        ],
     )
     zero = F.lit(0.0)
     return per_match.where((F.col("_has_home") > 0) & (F.col("_has_away") > 0)).select(

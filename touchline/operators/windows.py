@@ -90,15 +90,18 @@ def pass_windows(tables: DataFrame) -> DataFrame:
     )
 
 
-def latest_team_stats(tables: DataFrame) -> DataFrame:
+def latest_team_stats(tables: DataFrame, with_first_window: bool = False) -> DataFrame:
     """Each team's latest window row, chosen separately per table.
 
     Possession takes the latest window of all; xG the latest window with a
     shot; passes the latest window with a pass. NULL where a table has no
-    window for the team.
+    window for the team. `with_first_window` adds the team's earliest
+    window_start as `first_window`, from the same aggregation.
     """
     ws = F.col("window_start")
+    extra = [F.min(ws).alias("first_window")] if with_first_window else []
     latest = tables.groupBy("match_id", "team_name").agg(
+        *extra,
         F.max_by("possession_percentage", ws).alias("possession_percentage"),
         F.max_by(F.struct("total_xg", "shots_count"), F.when(F.col("shots_count") > 0, ws)).alias("_xg"),
         F.max_by(
@@ -109,6 +112,7 @@ def latest_team_stats(tables: DataFrame) -> DataFrame:
     return latest.select(
         "match_id",
         "team_name",
+        *(["first_window"] if with_first_window else []),
         "possession_percentage",
         "_xg.total_xg",
         "_xg.shots_count",
