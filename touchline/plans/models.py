@@ -106,7 +106,7 @@ def retrain_if_ready(spark: SparkSession, root: str, min_events: int = 10000) ->
 
 def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    first_half = features.first_half_features(t.history, t.fixtures_latest)
+    first_half = features.first_half_features(t.history, t.sides)
     return outcome_model.training_rows(first_half, catalogue.label_by_result(t.fixtures_latest))
 
 
@@ -176,7 +176,7 @@ def model_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_features(spark: SparkSession, root: str, saved: SavedModel) -> DataFrame:
     t = Tables(spark, root)
-    latest = features.match_features_latest(t.window_tables, t.fixtures_latest)
+    latest = features.match_features_latest(t.window_tables, t.sides)
     return features.align_features(latest, saved.features or FEATURE_NAMES)
 
 
@@ -198,7 +198,7 @@ def outcome_report(spark: SparkSession, root: str) -> DataFrame:
     """One readable line per (match, class): probability, '<team> Win' or 'Draw', predicted or not."""
     t = Tables(spark, root)
     predicted = predict_outcome(spark, root)
-    sides = catalogue.assign_sides(t.history, t.fixtures_latest)
+    sides = catalogue.assign_sides(t.history, t.sides)
     lines = predicted.join(sides, "match_id", "left").select(
         "match_id", "prediction", "home_team", "away_team", F.explode("probabilities").alias("outcome", "probability")
     )
@@ -216,6 +216,7 @@ def outcome_report(spark: SparkSession, root: str) -> DataFrame:
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """First-half features standardized with the mean and deviation of matches that have a result."""
     t = Tables(spark, root)
-    first_half = features.first_half_features(t.history, t.fixtures_latest)
+    # One row per match, read twice (fit, then scale): persisted rather than recomputed from the archive.
+    first_half = features.first_half_features(t.history, t.sides).persist()
     played = first_half.join(catalogue.label_by_result(t.fixtures_latest).select("match_id"), "match_id", "left_semi")
     return outcome_model.scale(outcome_model.scaler_fit(played), first_half)

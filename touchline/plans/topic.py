@@ -61,9 +61,7 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Team spellings that differ from a catalogue name only by trimming or Unicode form."""
     t = Tables(spark, root)
     teams = t.history.select("team").unionByName(t.decoded_feed.select("team"))
-    names = t.fixtures.select(F.col("home_team").alias("name")).unionByName(
-        t.fixtures.select(F.col("away_team").alias("name"))
-    )
+    names = t.fixtures.select(F.explode(F.array("home_team", "away_team")).alias("name"))
     return quality.team_name_variants(teams, names)
 
 
