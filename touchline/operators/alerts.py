@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from touchline.functions import is_shot
 
 
-def shot_rate_alerts(events: DataFrame, threshold: float = 0.15) -> DataFrame:
-    """Matches whose shots make up more than `threshold` of their events (duplicates count)."""
-    rates = (
+def shot_rates(events: DataFrame) -> DataFrame:
+    """Per match: shots, events (duplicates count) and shot_rate = shots / events."""
+    return (
         events.where(F.col("match_id").isNotNull())
         .groupBy("match_id")
         .agg(F.count_if(is_shot()).alias("shots"), F.count(F.lit(1)).alias("events"))
         .withColumn("shot_rate", F.col("shots") / F.col("events"))
     )
-    return rates.where(F.col("shot_rate") > F.lit(threshold))
+
+
+def shot_rate_alerts(events: DataFrame, threshold: float = 0.15) -> DataFrame:
+    """Matches whose shots make up more than `threshold` of their events."""
+    return shot_rates(events).where(F.col("shot_rate") > F.lit(threshold))
 
 
 def big_chance_alerts(events: DataFrame, threshold: float = 0.8) -> DataFrame:

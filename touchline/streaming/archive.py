@@ -131,16 +131,18 @@ def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_hi
 class LiveJob:
     """What the live job does with every micro-batch, in order.
 
-    feed_sink gets the compact event view, quarantine_sink the messages that
-    are not clean events (partition, offset, value text, reason; the batch
-    must come from `start_live_job(..., quarantine=True)`), stats_sink the
-    batch's team statistics, then every message is archived; cumulative_sink gets match-to-date
-    statistics of the batch's matches read back from the archive (plus the
-    read-only `base_history`, when given), and
-    predictions_sink those statistics scored by the newest team model in
-    `model_store` (nothing when none is saved; a scoring error is logged and
-    the stream goes on). The store is checked for a newer model at most
-    every `model_refresh_seconds`.
+    1. feed_sink gets the compact event view;
+    2. quarantine_sink gets the messages that are not clean events
+       (partition, offset, value text, reason), when the stream was started
+       with `start_live_job(..., quarantine=True)`;
+    3. stats_sink gets the batch's team statistics;
+    4. every message is archived;
+    5. cumulative_sink gets match-to-date statistics of the batch's matches,
+       read back from the archive (plus the read-only `base_history`);
+    6. predictions_sink gets those statistics scored by the newest team model
+       in `model_store`: nothing when none is saved, and a scoring error is
+       logged while the stream goes on. The store is checked for a newer
+       model at most every `model_refresh_seconds`.
     """
 
     archive_path: str
@@ -184,10 +186,12 @@ class LiveJob:
             batch.unpersist()
 
     def _score(self, spark: SparkSession, cumulative: DataFrame, epoch_id: int) -> None:
+        if not self.model_store:
+            return
         try:
             if self._models is None:
                 self._models = ModelCache(spark, self.model_store, self.model_refresh_seconds)
-            loaded = self._models.get() if self.model_store else None
+            loaded = self._models.get()
             if loaded is None:
                 return
             _, model = loaded

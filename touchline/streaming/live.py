@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions import is_shot
-from touchline.operators.stats import dashboard_aggregates, team_stats_aggregates
+from touchline.operators.alerts import big_chance_alerts, shot_rates
+from touchline.operators.stats import dashboard_aggregates, match_team_stats, team_stats_aggregates
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -29,38 +29,17 @@ def team_stats_stream(decoded: DataFrame) -> DataFrame:
 
 def match_state_stream(decoded: DataFrame) -> DataFrame:
     """Per (match, team) over the stream: avg_xg and event_count (messages)."""
-    return (
-        decoded.where(F.col("match_id").isNotNull())
-        .groupBy("match_id", "team")
-        .agg(F.avg("shot_xg").alias("avg_xg"), F.count(F.lit(1)).alias("event_count"))
-    )
+    return match_team_stats(decoded.where(F.col("match_id").isNotNull()))
 
 
 def shot_rate_stream(decoded: DataFrame) -> DataFrame:
-    """Per match: shots, events and shot_rate so far; alerting filters it."""
-    return (
-        decoded.where(F.col("match_id").isNotNull())
-        .groupBy("match_id")
-        .agg(F.count_if(is_shot()).alias("shots"), F.count(F.lit(1)).alias("events"))
-        .withColumn("shot_rate", F.col("shots") / F.col("events"))
-    )
+    """Per match: shots, events and shot_rate so far, unfiltered, so a rate can fall back below an alert."""
+    return shot_rates(decoded)
 
 
 def big_chance_stream(decoded: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per match, the highest-xG shot above the threshold so far (ties: lowest index, then id)."""
-    xg = F.col("shot_xg")
-    chances = decoded.where(F.col("match_id").isNotNull() & (xg > F.lit(threshold)) & ~F.isnan(xg))
-    order = F.struct(
-        (-xg).alias("neg_xg"),
-        F.col("index").isNull().alias("no_index"),
-        F.col("index"),
-        F.col("id").isNull().alias("no_id"),
-        F.col("id"),
-    )
-    best = chances.groupBy("match_id").agg(
-        F.min_by(F.struct("index", "id", "team", "player", xg.alias("xg")), order).alias("_best")
-    )
-    return best.select("match_id", "_best.index", "_best.id", "_best.team", "_best.player", "_best.xg")
+    return big_chance_alerts(decoded, threshold)
 
 
 def dashboard_stream(decoded: DataFrame) -> DataFrame:
