@@ -35,11 +35,29 @@ def normalize(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in row) for row in rows)
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.6g}") if isinstance(v, float) else (2, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(actual_rows, expected_rows):
     actual, expected = normalize(actual_rows), normalize(expected_rows)
     missing = expected - actual
     extra = actual - expected
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    if not missing and not extra:
+        return
+    # Doubles summed in another order may differ in the last digits: pair the leftovers up.
+    left = sorted(extra.elements(), key=_sort_key)
+    right = sorted(missing.elements(), key=_sort_key)
+    paired = len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))
+    assert paired, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
 
 
 def duckdb_rows(root: str, sql: str):
