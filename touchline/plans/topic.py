@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import alerts, quality, stats
+from touchline.operators import quality, stats
 from touchline.plans.tables import Tables
+from touchline.schema import ARCHIVE_COLUMNS
 from touchline.session import run_dir
 from touchline.sinks import exports
-from touchline.schema import ARCHIVE_COLUMNS
 from touchline.sources import provider
 from touchline.sources.feed import classify_messages
 
@@ -76,14 +76,6 @@ def upsert_feed_into_history(spark: SparkSession, root: str) -> DataFrame:
     return quality.upsert_events(t.history, t.decoded_feed)
 
 
-def live_shot_rate_alerts(spark: SparkSession, root: str, threshold: float = 0.15) -> DataFrame:
-    return alerts.shot_rate_alerts(Tables(spark, root).decoded_feed, threshold)
-
-
-def live_big_chance_alerts(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
-    return alerts.big_chance_alerts(Tables(spark, root).decoded_feed, threshold)
-
-
 # --- provider frames -------------------------------------------------------
 
 PROVIDER_VIEW = ["id", "index", "period", "type", "team", "location", "shot_xg", "match_id"]
