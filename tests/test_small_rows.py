@@ -174,3 +174,14 @@ def test_column_profile_reports_missing_and_extra(spark):
     assert profile["index"].type_ok is False and profile["index"].nulls == 1
     assert profile["extra"].present is True and profile["extra"].type_ok is None
     assert profile["team"].type_ok is True and profile["team"].nulls == 1
+
+
+def test_select_matches_limit_takes_smallest_ids(spark, data_dir):
+    from touchline.sources.provider import select_matches
+    from touchline.sources.tables import read_fixtures
+
+    latest = catalogue.fixtures_latest(read_fixtures(spark, f"{data_dir}/sf0.1/fixtures.parquet"))
+    every = sorted(r.match_id for r in select_matches(latest, 7, 303).collect())
+    assert len(every) > 2
+    limited = [r.match_id for r in select_matches(latest, 7, 303, limit=2).collect()]
+    assert sorted(limited) == every[:2]

@@ -164,3 +164,15 @@ def test_stateful_stream_survives_restart(spark, data_dir, scratch):
     result = live_streams.read_changelog(spark, f"{scratch}/state", ["match_id", "team"])
     expected = stats.match_team_stats(decoded_batch(spark, data_dir).where("match_id IS NOT NULL"))
     assert_same_rows(result.select(*expected.columns).collect(), expected.collect())
+
+
+def test_archive_jobs_run_over_the_live_layout(spark, data_dir, scratch):
+    from touchline.plans import reports
+    from touchline.streaming.archive import seed_archive
+    from touchline.sources.tables import read_history
+
+    root = f"{data_dir}/sf0.01"
+    folder = f"{scratch}/tables"
+    seed_archive(read_history(spark, f"{root}/event_history.parquet"), f"{folder}/event_history.parquet")
+    expected = reports.team_stats(spark, root)
+    assert_same_rows(reports.team_stats(spark, folder).collect(), expected.collect())
