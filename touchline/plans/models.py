@@ -45,12 +45,13 @@ def model_store(spark: SparkSession, kind: str, root: str) -> str:
 def fit_team_model(spark: SparkSession, root: str, store: str | None = None) -> tuple[SavedModel, DataFrame] | None:
     """Train on the archive and publish a new version; None when the archive is absent or empty.
 
-    The training rows (one per match and team) are persisted: the forest
-    reads its input several times, and each read would rescan the archive.
+    The training rows (one per match and team) are materialized with a
+    reliable checkpoint in the shared folder: the forest reads its input
+    several times, and each read would otherwise rescan the archive.
     """
-    rows = team_model.training_rows(Tables(spark, root).history).persist()
+    shared_dir(spark)
+    rows = team_model.training_rows(Tables(spark, root).history).checkpoint(eager=True)
     if rows.isEmpty():
-        rows.unpersist()
         return None
     model = team_model.train(rows)
     saved = save_model(
@@ -113,8 +114,9 @@ def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
 def fit_outcome_model(
     spark: SparkSession, root: str, store: str | None = None
 ) -> tuple[SavedModel, PipelineModel, DataFrame]:
-    """Train and publish a new outcome bundle; the training rows (one per match) stay persisted."""
-    rows = outcome_training_rows(spark, root).persist()
+    """Train and publish a new outcome bundle; the training rows (one per match) are checkpointed first."""
+    shared_dir(spark)
+    rows = outcome_training_rows(spark, root).checkpoint(eager=True)
     model = outcome_model.train(rows)
     saved = save_model(
         spark,
@@ -216,7 +218,8 @@ def outcome_report(spark: SparkSession, root: str) -> DataFrame:
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """First-half features standardized with the mean and deviation of matches that have a result."""
     t = Tables(spark, root)
-    # One row per match, read twice (fit, then scale): persisted rather than recomputed from the archive.
-    first_half = features.first_half_features(t.history, t.sides).persist()
+    # One row per match, read twice (fit, then scale): checkpointed rather than recomputed from the archive.
+    shared_dir(spark)
+    first_half = features.first_half_features(t.history, t.sides).checkpoint(eager=True)
     played = first_half.join(catalogue.label_by_result(t.fixtures_latest).select("match_id"), "match_id", "left_semi")
     return outcome_model.scale(outcome_model.scaler_fit(played), first_half)

@@ -20,6 +20,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "touch
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Old shuffle files and broadcasts are freed after a driver GC; a long-lived
+        # driver (the live job) slows down if that waits for the 30-minute default.
+        .config("spark.cleaner.periodicGC.interval", "1min")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
