@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from touchline.operators import catalogue, quality, stats
 from touchline.plans import maintenance, topic
-from touchline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, PROVIDER_SCHEMA
+from touchline.schema import ARCHIVE_SCHEMA, PROVIDER_SCHEMA
 from touchline.sinks import exports
 from touchline.sources import provider
 from touchline.sources.tables import read_history
