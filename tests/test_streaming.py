@@ -1,5 +1,6 @@
 """Streaming jobs end with the same rows as the batch operators over the same messages."""
 
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -20,13 +21,14 @@ def topic_files(spark, data_dir, scratch, per_file):
     return out
 
 
-def decoded_batch(spark, data_dir):
-    return decode_events(read_feed(spark, f"{data_dir}/sf0.01/feed_messages.parquet"))
+def decoded_batch(spark, data_dir, folder="sf0.01"):
+    return decode_events(read_feed(spark, f"{data_dir}/{folder}/feed_messages.parquet"))
 
 
-def test_archive_stream_equals_batch_decode(spark, data_dir):
-    archived = live.stream_archive_events(spark, f"{data_dir}/sf0.01")
-    assert_same_rows(archived.collect(), decoded_batch(spark, data_dir).collect())
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_stream_equals_batch_decode(spark, data_dir, folder):
+    archived = live.stream_archive_events(spark, f"{data_dir}/{folder}")
+    assert_same_rows(archived.collect(), decoded_batch(spark, data_dir, folder).collect())
 
 
 def test_retried_batch_does_not_duplicate(spark, data_dir, scratch):
