@@ -104,7 +104,8 @@ def seed_archive(history: DataFrame, archive_path: str) -> None:
 def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_history: str | None = None) -> DataFrame:
     """Archive rows of the matches in `batch`, reading only their partitions.
 
-    The batch's match folders are read by path, so neither listing nor
+    `batch` must already be archived (the live job archives it first), so
+    every one of its matches has a folder. The batch's match folders are read by path, so neither listing nor
     scanning grows with the rest of the archive. Above MAX_LITERAL_MATCHES
     matches the whole archive is read through a semi join instead, and
     partition pruning happens at run time. `base_history` is an optional
