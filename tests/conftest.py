@@ -18,8 +18,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run locally, where the checkpoint folder is unset: give them their own.
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-tests-"))
+    # Use the checkpoint folder the session names; only where it is unset, give the tests their own.
+    sc = session.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="touchline-tests-"))
     yield session
     session.stop()
 
