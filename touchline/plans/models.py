@@ -106,6 +106,7 @@ def retrain_if_ready(spark: SparkSession, root: str, min_events: int = 10000) ->
 
 
 def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """First-half features of played matches with their result label and balanced weight."""
     t = Tables(spark, root)
     first_half = features.first_half_features(t.history, t.sides)
     return outcome_model.training_rows(first_half, catalogue.label_by_result(t.fixtures_latest))

@@ -139,46 +139,57 @@ def window_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def possession_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's share of events per match and five-minute window."""
     return windows.possession_windows(Tables(spark, root).window_tables)
 
 
 def xg_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Total xG, mean xG and shot count per team, match and five-minute window with a shot."""
     return windows.xg_windows(Tables(spark, root).window_tables)
 
 
 def pass_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Passes, completed passes and completion percentage per team, match and window with a pass."""
     return windows.pass_windows(Tables(spark, root).window_tables)
 
 
 def latest_team_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's latest possession, xG and pass window values, chosen separately per table."""
     return windows.latest_team_stats(Tables(spark, root).window_tables)
 
 
 def possession_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's possession percentage by window, numbered in time order."""
     return windows.possession_trend(Tables(spark, root).window_tables)
 
 
 def pass_accuracy_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's pass completion percentage by window with passes, numbered in time order."""
     return windows.pass_accuracy_trend(Tables(spark, root).window_tables)
 
 
 def team_xg_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked by total xG over their windows with shots."""
     return windows.team_xg_ranking(Tables(spark, root).window_tables)
 
 
 def team_shots_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Teams ranked by total shots over their windows with shots."""
     return windows.team_shots_ranking(Tables(spark, root).window_tables)
 
 
 def first_half_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 home/away features over the first half of every listed match."""
     t = Tables(spark, root)
     return features.first_half_features(t.history, t.sides)
 
 
 def match_features_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The 16 home/away features from each side's latest window statistics."""
     t = Tables(spark, root)
     return features.match_features_latest(t.window_tables, t.sides)
 
 
 def align_features(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-window features with exactly the model's 16 columns in training order."""
     return features.align_features(match_features_latest(spark, root))
