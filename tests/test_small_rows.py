@@ -185,3 +185,10 @@ def test_select_matches_limit_takes_smallest_ids(spark, data_dir):
     assert len(every) > 2
     limited = [r.match_id for r in select_matches(latest, 7, 303, limit=2).collect()]
     assert sorted(limited) == every[:2]
+
+
+def test_shot_rate_alert_over_a_whole_batch(spark):
+    batch = alerts.shot_rate_alerts(events(spark), by=()).collect()
+    assert [(r.shots, r.events) for r in batch] == [(3, 12)]
+    empty = spark.createDataFrame([], ARCHIVE_SCHEMA)
+    assert alerts.shot_rate_alerts(empty, by=()).count() == 0

@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from touchline.functions import is_shot
 
 
-def shot_rates(events: DataFrame) -> DataFrame:
-    """Per match: shots, events (duplicates count) and shot_rate = shots / events."""
+def shot_rates(events: DataFrame, by: tuple[str, ...] = ("match_id",)) -> DataFrame:
+    """Per group of `by` (rows with a NULL key left out): shots, events and shot_rate = shots / events.
+
+    Duplicates count. With `by=()` the whole input (a micro-batch) is one group.
+    """
+    keyed = events
+    for key in by:
+        keyed = keyed.where(F.col(key).isNotNull())
     return (
-        events.where(F.col("match_id").isNotNull())
-        .groupBy("match_id")
+        keyed.groupBy(*by)
         .agg(F.count_if(is_shot()).alias("shots"), F.count(F.lit(1)).alias("events"))
-        .withColumn("shot_rate", F.col("shots") / F.col("events"))
+        .withColumn("shot_rate", F.try_divide(F.col("shots").cast("double"), F.col("events").cast("double")))
     )
 
 
-def shot_rate_alerts(events: DataFrame, threshold: float = 0.15) -> DataFrame:
-    """Matches whose shots make up more than `threshold` of their events."""
-    return shot_rates(events).where(F.col("shot_rate") > F.lit(threshold))
+def shot_rate_alerts(events: DataFrame, threshold: float = 0.15, by: tuple[str, ...] = ("match_id",)) -> DataFrame:
+    """Groups (matches by default) whose shots make up more than `threshold` of their events."""
+    return shot_rates(events, by).where(F.col("shot_rate") > F.lit(threshold))
 
 
 def big_chance_alerts(events: DataFrame, threshold: float = 0.8) -> DataFrame:
