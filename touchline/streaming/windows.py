@@ -10,8 +10,6 @@ batch tables of `touchline.operators.windows`.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.functions import completed_pass, event_time, is_pass, is_shot, ratio
 from touchline.operators import windows
 
-_EPOCH = datetime.datetime(1970, 1, 1)
+# The epoch as TIMESTAMP_NTZ, parsed from text so no time zone is involved.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def _instant(ntz: Column) -> Column:
