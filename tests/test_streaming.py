@@ -178,3 +178,25 @@ def test_archive_jobs_run_over_the_live_layout(spark, data_dir, scratch):
     seed_archive(read_history(spark, f"{root}/event_history.parquet"), f"{folder}/event_history.parquet")
     expected = reports.team_stats(spark, root)
     assert_same_rows(reports.team_stats(spark, folder).collect(), expected.collect())
+
+
+def test_empty_batch_passes_through_the_live_job(spark, data_dir, scratch):
+    from touchline.streaming.archive import ARCHIVE_STREAM_SCHEMA
+
+    seen = []
+
+    def record(df, epoch_id):
+        seen.append((epoch_id, df.count()))
+
+    job = LiveJob(
+        archive_path=f"{scratch}/archive",
+        tag="t",
+        feed_sink=record,
+        stats_sink=record,
+        cumulative_sink=record,
+        predictions_sink=record,
+        model_store=f"{scratch}/no-models",
+    )
+    job(spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA), 3)
+    assert seen == [(3, 0), (3, 0), (3, 0)]
+    assert read_archive(spark, job.archive_path).count() == 0
