@@ -28,3 +28,29 @@ def test_closed_stream_windows_equal_batch(spark, data_dir, scratch):
     closed = batch.where(F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(watermark))
     assert closed.count() > 0
     assert_same_rows(streamed.select(*batch.columns).collect(), closed.collect())
+
+
+def test_late_event_within_lateness_counts_and_beyond_is_dropped(spark, scratch):
+    from tests.test_small_rows import KICK, T0, events, fixtures
+
+    # Rows made up for the test: clocks are minutes after kick-off in period 1.
+    def rows(minutes):
+        return [(1, i, 1, f"00:{m:02d}:00.000", "A", "a", "Pass", None, None, None) for i, m in minutes]
+
+    listings = catalogue.fixtures_latest(fixtures(spark, [(1, "A", "B", KICK, T0, 1, 0)]), ["kickoff"])
+    folder = f"{scratch}/events"
+    # One micro-batch per folder. After the first, the watermark is minute 40 - 25 = 15;
+    # Spark drops a row as late against the watermark of the batch before, so minute 20
+    # (second batch) counts while minute 3 (third batch, threshold minute 15) is dropped.
+    events(spark, rows([(1, 1), (2, 40)])).coalesce(1).write.parquet(f"{folder}/a")
+    events(spark, rows([(3, 20), (5, 50)])).coalesce(1).write.parquet(f"{folder}/b")
+    events(spark, rows([(4, 3)])).coalesce(1).write.parquet(f"{folder}/c")
+    stream = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    query = start_window_tables_stream(stream, listings, f"{scratch}/tables", f"{scratch}/cp", available_now=True)
+    query.awaitTermination()
+    got = {
+        (r.window_start - KICK).seconds // 60: r.total_passes
+        for r in read_window_tables(spark, f"{scratch}/tables").collect()
+    }
+    assert got.get(0) == 1
+    assert got.get(20) == 1

@@ -5,7 +5,9 @@ kick-offs. A window is emitted once the watermark (largest event time seen
 minus `lateness`) passes its end, so every emitted window is final, and all
 teams of one match window are emitted in the same micro-batch: the possession
 share is computed there, over that batch's rows. Closed windows equal the
-batch tables of `touchline.operators.windows`.
+batch tables of `touchline.operators.windows` as long as no message arrives
+later than `lateness`; Spark drops a row as late against the watermark in
+force one micro-batch earlier.
 """
 
 from __future__ import annotations
