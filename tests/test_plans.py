@@ -35,3 +35,11 @@ def test_live_batch_reads_only_its_matches(spark, data_dir, scratch, capsys):
     assert "match_id=100003" in text
     # A one-value IN list is rewritten as an equality; either way it reaches the Parquet scan.
     assert re.search(r"PushedFilters: \[[^\]]*(In\(match_id, \[100003\]\)|EqualTo\(match_id,100003\))", text)
+
+
+def test_dedup_and_latest_listing_reduce_before_the_shuffle(spark, data_dir, capsys):
+    from touchline.plans import topic
+
+    root = f"{data_dir}/sf0.01"
+    assert "partial_min_by" in plan(topic.history_dedup(spark, root), capsys)
+    assert "partial_max_by" in plan(reports.fixtures_latest(spark, root), capsys)
