@@ -200,3 +200,23 @@ def test_empty_batch_passes_through_the_live_job(spark, data_dir, scratch):
     job(spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA), 3)
     assert seen == [(3, 0), (3, 0), (3, 0)]
     assert read_archive(spark, job.archive_path).count() == 0
+
+
+def test_processing_time_trigger_paces_capped_batches(spark, data_dir, scratch):
+    import time
+    from datetime import datetime
+    topic = topic_files(spark, data_dir, scratch, 1000)
+    sizes = []
+    query = start_live_job(
+        read_feed_stream(spark, topic, 1), lambda df, e: sizes.append(df.count()), f"{scratch}/cp", processing_time="2 seconds"
+    )
+    deadline = time.time() + 60
+    while sum(sizes) < 4813 and time.time() < deadline:
+        time.sleep(0.5)
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    query.stop()
+    assert sum(sizes) == 4813 and max(sizes) <= 1000
+    starts = [datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")) for p in progress]
+    # Paced by the 2-second trigger, not back to back; a batch after an overrun may start at once.
+    assert len(starts) >= 4
+    assert (starts[-1] - starts[0]).total_seconds() >= 2 * (len(starts) - 2)
