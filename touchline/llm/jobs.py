@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import match_items
+from touchline.llm.divergence import judge
 from touchline.llm.packing import pack
 from touchline.llm.quality import fit_quality, quality_score
 from touchline.llm.secrets import discovery_levels, secret_spans
@@ -76,3 +77,8 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition counts of every document, and whether its make-up is usual for its language."""
+    return judge(read_table(spark, root, "documents")).drop("class_distance", "word_distance")
