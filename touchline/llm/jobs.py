@@ -13,6 +13,8 @@ from touchline.llm.packing import pack
 from touchline.llm.quality import fit_quality, quality_score
 from touchline.llm.secrets import discovery_levels, secret_spans
 from touchline.llm.simhash import near_duplicates
+from touchline.llm.substrings import remove_repeats
+from touchline.llm.surrogates import replace_personal_data
 from touchline.sources.tables import table_path
 
 
@@ -82,3 +84,17 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts of every document, and whether its make-up is usual for its language."""
     return judge(read_table(spark, root, "documents")).drop("class_distance", "word_distance")
+
+
+def pseudonymised_documents(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, key)
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document also stands elsewhere, in strings of 400 bytes, and a digest of the rest."""
+    found = remove_repeats(read_table(spark, root, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    spans = F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), spans, F.sha2("kept", 256).alias("kept_sha256"))
