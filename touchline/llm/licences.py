@@ -32,7 +32,7 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 TERM = re.compile(rb"[a-z]+|\d+(?:\.\d+)*")
-NOTICE = re.compile(rb"[^\n]*(?:licen[cs]e|copyright|public domain)[^\n]*")
+RIGHTS = re.compile(rb"licen[cs]e|copyright|public domain")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 
 
@@ -55,7 +55,8 @@ def best_licence(text: bytes, least: float) -> tuple[str | None, float]:
     """The licence whose notice is most like a line of the text, and the cosine."""
     idf, templates = _vectors()
     found: tuple[str | None, float] = (None, 0.0)
-    for line in set(NOTICE.findall(text.lower())):
+    text = text.lower()
+    for line in filter(RIGHTS.search, set(text.split(b"\n")) if RIGHTS.search(text) else ()):
         vector = _unit(Counter(TERM.findall(line)), idf)
         for name, template in templates.items():
             cosine = sum(x * vector.get(term, 0.0) for term, x in template.items())
