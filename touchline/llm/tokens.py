@@ -17,8 +17,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker keeps before it starts afresh; about 150 MB.
-MAX_WORDS = 800_000
+#: Words that a worker keeps before it starts afresh; about 50 MB.
+MAX_WORDS = 250_000
 #: Texts whose new words are encoded together.
 TOGETHER = 200
 #: What a byte is for the split: a (letter or digit), "." (stop or comma), space, p (other sign), u (unsure).
