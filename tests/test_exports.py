@@ -112,3 +112,11 @@ def test_published_match_folder_keeps_seq_order(spark, data_dir, scratch):
 
     seqs = [json.loads(r.value)["seq"] for r in lines]
     assert seqs == sorted(seqs) and len(seqs) == pe.where(F.col("match_id") == some).count()
+
+
+def test_csv_keeps_spaces_empty_text_and_line_breaks(spark, scratch):
+    # Made-up names with all that a CSV file could lose.
+    rows = [(1, " Real Cañada "), (2, ""), (3, None), (4, 'two\nlines, "quoted" \\ end'), (5, "\t")]
+    df = spark.createDataFrame(rows, "id int, team string")
+    exports.export_csv(df, f"{scratch}/csv")
+    assert sorted(tuple(r) for r in exports.read_csv(spark, f"{scratch}/csv", df.schema).collect()) == rows

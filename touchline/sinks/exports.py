@@ -11,17 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV dialect: header line, quotes doubled inside quoted text, NULL as an empty field.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+# CSV dialect: header line, quotes doubled inside quoted text, outer spaces kept, NULL as an empty field
+# and empty text as an empty quoted one.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Text with line breaks needs a reader that takes a file whole, so files stay small.
+CSV_ROWS_PER_FILE = 1_000_000
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace the CSV export at `path` (one file per task, each with a header)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", CSV_ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read an export back. The reader hands on an empty field as the null mark, which must not be the empty text."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"nullValue": "\0", "multiLine": "true"}).csv(path)
 
 
 def export_json_snapshot(stats: DataFrame, path: str) -> None:

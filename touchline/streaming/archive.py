@@ -36,10 +36,6 @@ ARCHIVE_STREAM_SCHEMA = T.StructType(
     [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())] + ARCHIVE_SCHEMA.fields
 )
 
-# Above this many matches in one batch, the archive is read through a semi
-# join (dynamic partition pruning) instead of a literal IN list.
-MAX_LITERAL_MATCHES = 1000
-
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -68,7 +64,7 @@ def archive_batch(
     """
     rows = batch.select(*ARCHIVE_STREAM_COLUMNS)
     if cluster_by_match:
-        rows = rows.repartition("match_id")
+        rows = rows.hint("rebalance", "match_id")  # also splits a very large match
     (
         rows.withColumn("ingest_id", F.lit(f"{tag}-{epoch_id:012d}"))
         .write.mode("overwrite")
@@ -106,29 +102,21 @@ def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_hi
 
     `batch` must already be archived (the live job archives it first), so
     every one of its matches has a folder. The batch's match folders are read by path, so neither listing nor
-    scanning grows with the rest of the archive. Above MAX_LITERAL_MATCHES
-    matches the whole archive is read through a semi join instead, and
-    partition pruning happens at run time. `base_history` is an optional
+    scanning grows with the rest of the archive, however many matches the batch
+    has. `base_history` is an optional
     read-only archive the live job appends beside (rows archived before it
     started); its rows count too, through a filter pushed into its scan.
     """
-    ids_df = batch.where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    ids = [r.match_id for r in ids_df.limit(MAX_LITERAL_MATCHES + 1).collect()]
-    if len(ids) <= MAX_LITERAL_MATCHES:
-        root = archive_path.rstrip("/")
-        if ids:
-            paths = [f"{root}/match_id={i}" for i in ids]
-            archive = spark.read.schema(ARCHIVE_STREAM_SCHEMA).option("basePath", root).parquet(*paths)
-            archive = archive.select(*ARCHIVE_STREAM_COLUMNS)
-        else:
-            archive = spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA)
-        keep = F.col("match_id").isin(ids)
+    ids = [r.match_id for r in batch.where(F.col("match_id").isNotNull()).select("match_id").distinct().collect()]
+    root = archive_path.rstrip("/")
+    if ids:
+        paths = [f"{root}/match_id={i}" for i in ids]
+        archive = spark.read.schema(ARCHIVE_STREAM_SCHEMA).option("basePath", root).parquet(*paths)
+        archive = archive.select(*ARCHIVE_STREAM_COLUMNS)
     else:
-        archive = read_archive(spark, archive_path).join(ids_df, "match_id", "left_semi")
-        keep = None
+        archive = spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA)
     if base_history:
-        base = read_history(spark, base_history)
-        base = base.where(keep) if keep is not None else base.join(ids_df, "match_id", "left_semi")
+        base = read_history(spark, base_history).where(F.col("match_id").isin(ids))
         archive = archive.unionByName(
             base.select(
                 F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
