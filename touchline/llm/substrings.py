@@ -8,7 +8,8 @@ document falls into a few stretches of windows with one anchor each:
 
 1. Stretches that are equal as a whole are counted; this settles copies.
 2. Of the others, those whose anchor stands elsewhere are fetched, one for each
-   different stretch, and windows are compared within an anchor.
+   different stretch. Shards of whole anchors get a suffix array each, by induced
+   sorting; common prefixes of its neighbours show the windows that occur again.
 3. Anchors with very many different stretches, as at the ends of a passage that
    many documents quote, have their windows counted one by one instead.
 """
@@ -23,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from touchline.llm.suffixes import repeated_starts
 from touchline.llm.text import utf8
 from touchline.session import shared_dir
 
 #: Bytes of an anchor, at most; a shorter one makes fewer stretches but stands elsewhere more often.
 ANCHOR = 64
-#: Bytes that are hashed together; a longer text is read in overlapping slices.
+#: Bytes that are hashed or sorted together; a longer text is read in overlapping slices.
 SLICE = 1 << 20
 #: Different stretches of one anchor that are compared in one task.
 MANY = 5_000
@@ -106,18 +108,20 @@ def _slices(texts: list[bytes], length: int, most: int) -> Iterator[list[tuple[i
         yield group
 
 
-def _repeated(rows: list[tuple[int, int, bytes]], length: int, powers: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, start, end) of the bytes in windows that occur twice or more among the stretches of one anchor."""
-    found = [Hashes(np.frombuffer(text, np.uint8), powers).windows(length) for _, _, text in rows]
-    _, places, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    twice, begin = counts[places] > 1, 0
-    for (row, start, _), hashes in zip(rows, found):
-        hit = np.flatnonzero(twice[begin : begin + len(hashes)])
-        begin += len(hashes)
-        if len(hit):
-            cuts = np.flatnonzero(np.diff(hit) > 1)
-            for a, b in zip(hit[np.concatenate([[0], cuts + 1])].tolist(), hit[np.concatenate([cuts, [len(hit) - 1]])].tolist()):
-                yield row, start + a, start + b + length
+def _repeated(rows: np.ndarray, starts: np.ndarray, pieces: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(row, start, end) of the bytes in windows that occur twice or more in the pieces."""
+    text = np.frombuffer(b"\xff".join(pieces), np.uint8)  # UTF-8 has no such byte
+    ends = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
+    begins = np.append(0, ends[:-1] + 1)
+    inside = np.zeros(len(text) + 1, np.int8)  # windows that don't reach into the next piece
+    inside[begins] = 1
+    inside[ends - length + 1] -= 1
+    twice = repeated_starts(text, length) & (np.cumsum(inside[:-1], dtype=np.int8) > 0)
+    cuts = np.flatnonzero(np.diff(twice, prepend=False, append=False))
+    first, last = cuts[::2], cuts[1::2]
+    of = np.searchsorted(ends, first)
+    offset = starts[of] - begins[of]
+    return rows[of], first + offset, last + offset + length - 1
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", length: int = 400, slice_bytes: int = SLICE, many: int = MANY) -> DataFrame:
@@ -181,19 +185,23 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     counted = single.join(twice, "key").select("row", "start", (F.col("start") + length).alias("end"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, key, rows = _powers(2 * length), None, []
+        """Sort the suffixes of a shard, which holds whole anchors, and report what its pieces share."""
+        shard, size, last = [], 0, None
 
-        def result(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-            if found := [*_repeated(rows, length, powers)] if len(rows) > 1 else []:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["row", "start", "end"])
+        def result() -> pa.RecordBatch:
+            rows, starts, pieces = zip(*shard)
+            found = _repeated(np.array(rows), np.array(starts), pieces, length)
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["row", "start", "end"])
 
         for batch in batches:
             for anchor, row, start, piece in zip(*(column.to_pylist() for column in batch.columns)):
-                if anchor != key:
-                    yield from result(rows)
-                    key, rows = anchor, []
-                rows.append((row, start, piece))
-        yield from result(rows)
+                if anchor != last and size >= slice_bytes:
+                    yield result()
+                    shard, size = [], 0
+                shard.append((row, start, piece))
+                size, last = size + len(piece), anchor
+        if shard:
+            yield result()
 
     grouped = pieces.where("piece IS NOT NULL").select("key", "row", "start", "piece").repartition("key").sortWithinPartitions("key")
     compared = grouped.mapInArrow(compare, "row long, start long, end long")
