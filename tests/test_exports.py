@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from touchline.operators import catalogue, quality, stats
 from touchline.plans import maintenance, topic
+from touchline.plans.tables import Tables
 from touchline.schema import ARCHIVE_SCHEMA, PROVIDER_SCHEMA
 from touchline.sinks import exports
 from touchline.sources import provider
 from touchline.sources.tables import read_history
+from touchline.streaming.archive import archive_batch, matches_of, read_archive
 
 
 def test_csv_round_trip_with_awkward_text(spark, scratch):
@@ -81,6 +83,19 @@ def test_compaction_in_place(spark, data_dir, scratch):
     assert compacted.groupBy("match_id", "id").count().where("count > 1").count() == 0
 
 
+def test_live_archive_goes_on_after_compaction_in_place(spark, data_dir, scratch):
+    archive, feed = f"{scratch}/archive", Tables(spark, f"{data_dir}/sf0.001").decoded_feed.drop("delivered_at", "value")
+    early, late = feed.where("offset % 2 = 0"), feed.where("offset % 2 = 1")
+    archive_batch(early, 0, archive, "live")
+    maintenance.compact_history(spark, archive)
+    archive_batch(late, 1, archive, "live")
+    kept = quality.history_dedup(early).select("match_id", "id").unionByName(late.select("match_id", "id"))
+    found = read_archive(spark, archive)
+    assert_same_rows(found.select("match_id", "id").collect(), kept.collect())
+    assert found.where("offset IS NULL OR partition IS NULL").count() == 0
+    assert matches_of(spark, archive, late).count() > late.where("match_id IS NOT NULL").count()
+
+
 def test_merge_feed_twice_changes_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     archive = f"{scratch}/archive"

@@ -87,7 +87,7 @@ def test_outcome_model_bundle_and_predictions(spark, data_dir):
 
 
 def test_outcome_report_names(spark, data_dir):
-    report = models.outcome_report(spark, f"{data_dir}/sf0.01").collect()
+    report = models.train_and_report(spark, f"{data_dir}/sf0.01").collect()
     assert report and all(r.label.endswith(" Win") or r.label == "Draw" for r in report)
     per_match = {}
     for r in report:
@@ -123,3 +123,7 @@ def test_label_metadata_keeps_three_classes(spark):
 def test_scoring_without_a_bundle_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         models.load_outcome_bundle(spark, f"{scratch}/no-models")
+    for job in (models.predict_outcome, models.score_match_outcomes, models.feature_importance):
+        with pytest.raises(FileNotFoundError):
+            job(spark, scratch)
+    assert models.model_bundle(spark, scratch).count() == 0

@@ -192,3 +192,13 @@ def test_shot_rate_alert_over_a_whole_batch(spark):
     assert [(r.shots, r.events) for r in batch] == [(3, 12)]
     empty = spark.createDataFrame([], ARCHIVE_SCHEMA)
     assert alerts.shot_rate_alerts(empty, by=()).count() == 0
+
+
+def test_player_load_joins_places_within_a_period(spark):
+    places = [(1, "[0.0,0.0]"), (1, "[3.0,4.0]"), (1, None), (1, "[3.0,10.0]"), (2, "[50.0,50.0]"), (2, "[50.0,51.5]")]
+    rows = [(1, i, period, None, "A", "a1", "Carry", None, None, None) for i, (period, _) in enumerate(places)]
+    rows += [(1, 9, 1, None, "A", "a2", "Carry", None, None, None), (1, 10, 1, None, "A", None, "Carry", None, None, None)]
+    located = events(spark, rows).withColumn("location", F.element_at(F.array(*[F.lit(p) for _, p in places], *[F.lit(None)] * 5), F.col("index") + 1))
+    located = located.withColumn("under_pressure", F.when(F.col("index") < 2, True))
+    result = stats.player_match_load(located.union(located)).orderBy("player").collect()
+    assert [tuple(r) for r in result] == [(1, "A", "a1", 6, 2, 12.5), (1, "A", "a2", 1, 0, 0.0)]

@@ -1,56 +1,26 @@
-"""Closed windows of the streaming window tables equal the batch window tables."""
-
-import datetime
+"""Window tables kept by the live job equal those of the whole archive, whatever the order of delivery."""
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from touchline.operators import catalogue, windows
-from touchline.plans.maintenance import read_window_tables
-from touchline.schema import ARCHIVE_SCHEMA
-from touchline.sources.tables import read_fixtures, read_history
-from touchline.streaming.windows import start_window_tables_stream
-
-
-def test_closed_stream_windows_equal_batch(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
-    history = read_history(spark, f"{root}/event_history.parquet")
-    kickoffs = catalogue.fixtures_latest(read_fixtures(spark, f"{root}/fixtures.parquet"), ["kickoff"])
-    stream = spark.readStream.schema(ARCHIVE_SCHEMA).parquet(f"{root}/{{event_history.parquet}}")
-    query = start_window_tables_stream(stream, kickoffs, f"{scratch}/tables", f"{scratch}/cp", available_now=True)
-    query.awaitTermination()
-    streamed = read_window_tables(spark, f"{scratch}/tables").drop("batch")
-
-    timed = windows.with_event_time(history, kickoffs)
-    batch = windows.window_tables(timed)
-    latest = timed.agg(F.max("event_time")).collect()[0][0]
-    watermark = latest - datetime.timedelta(minutes=25)
-    closed = batch.where(F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(watermark))
-    assert closed.count() > 0
-    assert_same_rows(streamed.select(*batch.columns).collect(), closed.collect())
-
-
-def test_late_event_within_lateness_counts_and_beyond_is_dropped(spark, scratch):
-    from tests.test_small_rows import KICK, T0, events, fixtures
-
-    # Rows made up for the test: clocks are minutes after kick-off in period 1.
-    def rows(minutes):
-        return [(1, i, 1, f"00:{m:02d}:00.000", "A", "a", "Pass", None, None, None) for i, m in minutes]
-
-    listings = catalogue.fixtures_latest(fixtures(spark, [(1, "A", "B", KICK, T0, 1, 0)]), ["kickoff"])
-    folder = f"{scratch}/events"
-    # One micro-batch per folder. After the first, the watermark is minute 40 - 25 = 15;
-    # Spark drops a row as late against the watermark of the batch before, so minute 20
-    # (second batch) counts while minute 3 (third batch, threshold minute 15) is dropped.
-    events(spark, rows([(1, 1), (2, 40)])).coalesce(1).write.parquet(f"{folder}/a")
-    events(spark, rows([(3, 20), (5, 50)])).coalesce(1).write.parquet(f"{folder}/b")
-    events(spark, rows([(4, 3)])).coalesce(1).write.parquet(f"{folder}/c")
-    stream = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
-    query = start_window_tables_stream(stream, listings, f"{scratch}/tables", f"{scratch}/cp", available_now=True)
-    query.awaitTermination()
-    got = {
-        (r.window_start - KICK).seconds // 60: r.total_passes
-        for r in read_window_tables(spark, f"{scratch}/tables").collect()
-    }
-    assert got.get(0) == 1
-    assert got.get(20) == 1
+from touchline.plans.tables import Tables
+from touchline.operators.windows import window_tables, with_event_time
+from touchline.streaming.archive import LiveJob
+from touchline.streaming.windows import read_window_tables, window_tables_sink
+
+
+def test_newest_match_first_and_a_retried_batch(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    feed = t.decoded_feed.drop("delivered_at", "value").persist()
+    ids = [r.match_id for r in feed.select("match_id").distinct().dropna().orderBy(F.desc("match_id")).limit(4).collect()]
+    job = LiveJob(f"{scratch}/archive", "t", matches_sink=window_tables_sink(t.kickoffs, f"{scratch}/tables"))
+    some = feed.where(F.col("match_id").isin(ids))
+    late = F.col("offset") % 7 == 0
+    batches = [some.where((F.col("match_id") == i) & ~late) for i in ids] + [some.where(late)]
+    for number, batch in enumerate(batches):
+        job(batch, number)
+    job(batches[-1], len(batches) - 1)
+    expected = window_tables(with_event_time(some, t.kickoffs))
+    assert expected.count() > 0
+    assert_same_rows(read_window_tables(spark, f"{scratch}/tables").collect(), expected.collect())
+    feed.unpersist()

@@ -13,20 +13,20 @@ from touchline.functions import null_field_count
 from touchline.schema import ARCHIVE_COLUMNS
 
 
-def history_dedup(events: DataFrame) -> DataFrame:
-    """One row per (match_id, id): the copy with the fewest NULL fields; undecoded rows dropped.
+def history_dedup(events: DataFrame, columns: list[str] = ARCHIVE_COLUMNS) -> DataFrame:
+    """One row per (match_id, id): the copy with the fewest NULL event fields; undecoded rows dropped.
 
     A `min_by` aggregate picks the copy, so copies are reduced inside each
     task before the shuffle however many there are.
     """
     keyed = events.where(F.col("match_id").isNotNull() & F.col("id").isNotNull())
     best = keyed.groupBy("match_id", "id").agg(
-        F.min_by(F.struct(*ARCHIVE_COLUMNS), null_field_count(ARCHIVE_COLUMNS)).alias("_row")
+        F.min_by(F.struct(*columns), null_field_count(ARCHIVE_COLUMNS)).alias("_row")
     )
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in ARCHIVE_COLUMNS])
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
+def upsert_events(archive: DataFrame, feed: DataFrame, columns: list[str] = ARCHIVE_COLUMNS) -> DataFrame:
     """Merge decoded feed rows into archive rows, one row per (match_id, id).
 
     A feed copy wins over an archive copy; among feed copies the highest
@@ -34,7 +34,7 @@ def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
     fields. Running the merge again with the same feed gives the same rows.
     """
     old = archive.where(F.col("match_id").isNotNull() & F.col("id").isNotNull()).select(
-        *ARCHIVE_COLUMNS,
+        *columns,
         F.struct(
             F.lit(0).alias("from_feed"),
             F.lit(-1).alias("partition"),
@@ -43,7 +43,7 @@ def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
         ).alias("_rank"),
     )
     new = feed.where(F.col("match_id").isNotNull() & F.col("id").isNotNull()).select(
-        *ARCHIVE_COLUMNS,
+        *columns,
         F.struct(
             F.lit(1).alias("from_feed"),
             F.col("partition"),
@@ -54,9 +54,9 @@ def upsert_events(archive: DataFrame, feed: DataFrame) -> DataFrame:
     best = (
         old.unionByName(new)
         .groupBy("match_id", "id")
-        .agg(F.max_by(F.struct(*ARCHIVE_COLUMNS), F.col("_rank")).alias("_row"))
+        .agg(F.max_by(F.struct(*columns), F.col("_rank")).alias("_row"))
     )
-    return best.select(*[F.col(f"_row.{c}").alias(c) for c in ARCHIVE_COLUMNS])
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def duplicate_messages(decoded: DataFrame) -> DataFrame:

@@ -148,6 +148,26 @@ def preview_events(events: DataFrame, n: int = 5) -> DataFrame:
     return first.select(F.row_number().over(w).alias("pos"), *events.columns)
 
 
+def player_match_load(events: DataFrame) -> DataFrame:
+    """Events, events under pressure and distance covered per (match, team, player).
+
+    The distance joins a player's known places in order of `index`, within each
+    period. Copies of an event count once.
+    """
+    player = ["match_id", "team", "player"]
+    known = events.where(F.col("match_id").isNotNull() & F.col("team").isNotNull() & F.col("player").isNotNull())
+    counts = known.groupBy(*player).agg(
+        F.count_distinct("id").alias("events"), F.count_distinct(F.when(F.col("under_pressure"), F.col("id"))).alias("pressured_events")
+    )
+    place = F.from_json("location", "array<double>")
+    points = known.select(*player, "period", "index", F.get(place, F.lit(0)).alias("x"), F.get(place, F.lit(1)).alias("y"))
+    points = points.dropna().distinct()
+    order = Window.partitionBy(*player, "period").orderBy("index", "x", "y")  # one player's half: a few hundred rows
+    step = F.hypot(F.col("x") - F.lag("x").over(order), F.col("y") - F.lag("y").over(order))
+    distances = points.withColumn("step", step).groupBy(*player).agg(F.sum("step").alias("distance"))
+    return counts.join(distances, player, "left").withColumn("distance", F.coalesce("distance", F.lit(0.0)))
+
+
 def column_profile(df: DataFrame, required: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
     """Each required column's presence, type check and null count, plus extra columns.
 

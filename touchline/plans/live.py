@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans.models import fit_team_model, model_store
+from touchline.ml import outcome_model
+from touchline.operators import catalogue, features
+from touchline.plans.models import fit_outcome_model, fit_team_model, model_store
+from touchline.plans.tables import Tables
 from touchline.sources.feed import decode_events, read_feed_stream
 from touchline.sources.tables import table_path
 from touchline.session import run_dir
@@ -18,6 +21,7 @@ from touchline.streaming import live
 from touchline.sources.tables import read_history
 from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, seed_archive, start_live_job
 from touchline.streaming.live import changelog_writer, read_changelog
+from touchline.streaming.windows import read_window_tables, window_tables_sink
 
 # Files of the topic folder read per micro-batch: bounds a batch when the topic
 # dump is a large folder of files (with Kafka, cap offsets per trigger instead).
@@ -50,6 +54,47 @@ def stream_archive_events(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, job.archive_path)
 
 
+def stream_window_tables_live(spark: SparkSession, root: str) -> DataFrame:
+    """The five-minute window tables of the topic, kept up by the live job batch by batch."""
+    run = run_dir(spark, "live-windows")
+    checkpoint = f"{run}/checkpoint"
+    job = LiveJob(
+        archive_path=f"{run}/archive",
+        tag=ingest_tag(spark, checkpoint),
+        matches_sink=window_tables_sink(Tables(spark, root).kickoffs, f"{run}/tables"),
+    )
+    messages = read_feed_stream(spark, table_path(root, "feed_messages"), FILES_PER_TRIGGER)
+    start_live_job(messages, job, checkpoint, available_now=True).awaitTermination()
+    return read_window_tables(spark, f"{run}/tables")
+
+
+def live_halftime_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each live match's result as foreseen from its first half.
+
+    Trains the outcome model on the archive's first halves and scores the same
+    features of the live matches. `label` is the real result, if known, and
+    in_training tells whether the model has seen the match, so accuracy can be
+    taken over the others.
+    """
+    t = Tables(spark, root)
+    saved, _, trained_on = fit_outcome_model(spark, root)
+    first_half = features.first_half_features(stream_archive_events(spark, root), t.sides)
+    shown = ("match_id", "home_shots", "away_shots", "home_xg", "away_xg")
+    predicted = outcome_model.predict(saved.load(), first_half, keys=shown)
+    labels = catalogue.label_by_result(t.fixtures_latest).select("match_id", "label")
+    seen = trained_on.select("match_id", F.lit(True).alias("seen"))
+    return predicted.join(labels, "match_id", "left").join(seen, "match_id", "left").select(
+        "match_id",
+        *[F.col(name).cast("double").alias(name) for name in shown[1:]],
+        "label",
+        F.coalesce("seen", F.lit(False)).alias("in_training"),
+        "prediction",
+        "p_home_win",
+        "p_draw",
+        "p_away_win",
+    )
+
+
 def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
     """Adopt the archive into the live layout (partitioned by match), then run the live job over the topic."""
     run = run_dir(spark, "cumulative")

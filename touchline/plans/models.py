@@ -146,19 +146,15 @@ def load_outcome_bundle(spark: SparkSession, store: str) -> SavedModel:
 
 
 def outcome_bundle(spark: SparkSession, root: str) -> SavedModel:
-    """The newest outcome bundle for `root`, trained first when none was saved."""
-    store = model_store(spark, "outcome", root)
-    saved = latest_model(spark, store)
-    if saved is None:
-        saved = fit_outcome_model(spark, root, store)[0]
-    return saved
+    """The newest saved outcome bundle for `root`; an error when none was saved."""
+    return load_outcome_bundle(spark, model_store(spark, "outcome", root))
 
 
 def model_bundle(spark: SparkSession, root: str) -> DataFrame:
-    """Metadata of the saved outcome bundle: model type, classes, save time, feature order."""
-    saved = outcome_bundle(spark, root)
+    """Metadata of the saved outcome bundle: model type, classes, save time, feature order; no row without one."""
+    saved = latest_model(spark, model_store(spark, "outcome", root))
     return spark.createDataFrame(
-        [(saved.model_type, sorted(saved.classes), saved.timestamp, saved.features)],
+        [(saved.model_type, sorted(saved.classes), saved.timestamp, saved.features)] if saved else [],
         "model_type string, classes array<string>, timestamp string, features array<string>",
     )
 
@@ -224,3 +220,36 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
     first_half = features.first_half_features(t.history, t.sides).checkpoint(eager=True)
     played = first_half.join(catalogue.label_by_result(t.fixtures_latest).select("match_id"), "match_id", "left_semi")
     return outcome_model.scale(outcome_model.scaler_fit(played), first_half)
+
+
+# --- training and use in one run ---------------------------------------------
+
+
+def train_and_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the outcome model, then return its bundle's metadata."""
+    fit_outcome_model(spark, root)
+    return model_bundle(spark, root)
+
+
+def train_and_rank_features(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the outcome model, then rank its features."""
+    fit_outcome_model(spark, root)
+    return feature_importance(spark, root)
+
+
+def train_and_predict(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the outcome model, then predict every match."""
+    fit_outcome_model(spark, root)
+    return predict_outcome(spark, root)
+
+
+def train_and_score(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the outcome model, then score every match."""
+    fit_outcome_model(spark, root)
+    return score_match_outcomes(spark, root)
+
+
+def train_and_report(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save the outcome model, then report every match in words."""
+    fit_outcome_model(spark, root)
+    return outcome_report(spark, root)

@@ -193,3 +193,8 @@ def match_features_latest(spark: SparkSession, root: str) -> DataFrame:
 def align_features(spark: SparkSession, root: str) -> DataFrame:
     """Latest-window features with exactly the model's 16 columns in training order."""
     return features.align_features(match_features_latest(spark, root))
+
+
+def player_match_load(spark: SparkSession, root: str) -> DataFrame:
+    """Distance covered and pressure received per player and match."""
+    return stats.player_match_load(Tables(spark, root).history)

@@ -53,6 +53,12 @@ def ingest_tag(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(path).collect()[0].value
 
 
+def with_positions(events: DataFrame) -> DataFrame:
+    """Archive rows with partition and offset, which are null if the rows did not come from the topic."""
+    missing = [F.lit(None).cast(ARCHIVE_STREAM_SCHEMA[c].dataType).alias(c) for c in POSITION_COLUMNS if c not in events.columns]
+    return events.select("*", *missing).select(*ARCHIVE_STREAM_COLUMNS)
+
+
 def archive_batch(
     batch: DataFrame, epoch_id: int, archive_path: str, tag: str, cluster_by_match: bool = True
 ) -> None:
@@ -91,10 +97,7 @@ def seed_archive(history: DataFrame, archive_path: str) -> None:
     Partitioned by match like every live batch, so the live job reads any
     match's history by path.
     """
-    seeded = history.select(
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
-    )
-    archive_batch(seeded, 0, archive_path, "seed")
+    archive_batch(with_positions(history), 0, archive_path, "seed")
 
 
 def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_history: str | None = None) -> DataFrame:
@@ -117,11 +120,7 @@ def matches_of(spark: SparkSession, archive_path: str, batch: DataFrame, base_hi
         archive = spark.createDataFrame([], ARCHIVE_STREAM_SCHEMA)
     if base_history:
         base = read_history(spark, base_history).where(F.col("match_id").isin(ids))
-        archive = archive.unionByName(
-            base.select(
-                F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), *ARCHIVE_COLUMNS
-            )
-        )
+        archive = archive.unionByName(with_positions(base))
     return archive
 
 
@@ -135,8 +134,9 @@ class LiveJob:
        with `start_live_job(..., quarantine=True)`;
     3. stats_sink gets the batch's team statistics;
     4. every message is archived;
-    5. cumulative_sink gets match-to-date statistics of the batch's matches,
-       read back from the archive (plus the read-only `base_history`);
+    5. matches_sink gets all events so far of the batch's matches, read back
+       from the archive, and cumulative_sink gets their match-to-date statistics
+       (both with the read-only `base_history`);
     6. predictions_sink gets those statistics scored by the newest team model
        in `model_store`: nothing when none is saved, and a scoring error is
        logged while the stream goes on. The store is checked for a newer
@@ -149,6 +149,7 @@ class LiveJob:
     feed_sink: BatchSink | None = None
     quarantine_sink: BatchSink | None = None
     stats_sink: BatchSink | None = None
+    matches_sink: BatchSink | None = None
     cumulative_sink: BatchSink | None = None
     predictions_sink: BatchSink | None = None
     model_store: str | None = None
@@ -171,6 +172,8 @@ class LiveJob:
             if self.stats_sink:
                 self.stats_sink(team_stats(batch), epoch_id)
             archive_batch(batch, epoch_id, self.archive_path, self.tag, self.cluster_by_match)
+            if self.matches_sink:
+                self.matches_sink(matches_of(spark, self.archive_path, batch, self.base_history), epoch_id)
             if self.cumulative_sink or self.predictions_sink:
                 cumulative = match_team_stats(matches_of(spark, self.archive_path, batch, self.base_history))
                 cumulative = cumulative.where(F.col("match_id").isNotNull()).persist()

@@ -1,102 +1,66 @@
-"""Five-minute window tables maintained by a stream of decoded events.
+"""The stored five-minute window tables, and their upkeep by the live job.
 
-Events get their event time from a stream-static join with the catalogue's
-kick-offs. A window is emitted once the watermark (largest event time seen
-minus `lateness`) passes its end, so every emitted window is final, and all
-teams of one match window are emitted in the same micro-batch: the possession
-share is computed there, over that batch's rows. Closed windows equal the
-batch tables of `touchline.operators.windows` as long as no message arrives
-later than `lateness`; Spark drops a row as late against the watermark in
-force one micro-batch earlier.
+A late message or the replay of an old match changes windows that were written
+long ago. So the live job doesn't wait for windows to close: after every batch it
+computes the windows of the batch's matches anew from the archive, and replaces
+these matches' rows. Neither delivery order nor a retried batch changes the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions import completed_pass, event_time, is_pass, is_shot, ratio
 from touchline.operators import windows
+from touchline.streaming.archive import BatchSink
 
-# The epoch as TIMESTAMP_NTZ, parsed from text so no time zone is involved.
-_EPOCH = "1970-01-01 00:00:00"
+KEY_SCHEMA = "match_id bigint, team_name string, window_start timestamp_ntz"
 
 
-def _instant(ntz: Column) -> Column:
-    """A TIMESTAMP_NTZ meaning UTC as an instant (TIMESTAMP), independent of the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz))
+def write_window_tables(tables: DataFrame, root: str, by_match: bool = False) -> None:
+    """possession_stats (every window), xg_stats (windows with shots), pass_stats (windows with passes).
 
-
-def _local(instant: Column) -> Column:
-    """The inverse of `_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
-
-
-def window_counts_stream(
-    decoded: DataFrame, kickoffs: DataFrame, lateness: str = "25 minutes", duration: str = windows.WINDOW
-) -> DataFrame:
-    """Per (match, team, window): events, shots, xG and passes, emitted when the window closes."""
-    timed = (
-        decoded.join(kickoffs.select("match_id", "kickoff"), "match_id")
-        .withColumn("_time", _instant(event_time("kickoff", "period", "timestamp")))
-        .where(F.col("_time").isNotNull() & F.col("team").isNotNull())
-        .withWatermark("_time", lateness)
-    )
-    return timed.groupBy("match_id", F.col("team").alias("team_name"), F.window("_time", duration).alias("_w")).agg(
-        F.count(F.lit(1)).alias("_events"),
-        F.coalesce(F.sum(F.when(is_shot(), F.col("shot_xg"))), F.lit(0.0)).alias("total_xg"),
-        F.avg(F.when(is_shot(), F.col("shot_xg"))).alias("avg_xg"),
-        F.count_if(is_shot()).alias("shots_count"),
-        F.count_if(is_pass()).alias("total_passes"),
-        F.count_if(completed_pass()).alias("completed_passes"),
-    )
-
-
-def closed_window_tables(counts: DataFrame) -> DataFrame:
-    """Rows of the window tables from the closed windows of one micro-batch."""
-    share = Window.partitionBy("match_id", "window_start")
-    return counts.withColumn("window_start", _local(F.col("_w.start"))).select(
+    With `by_match` the tables have a folder for each match, and only the matches in `tables` are replaced.
+    """
+    tables = tables.persist()
+    try:
+        for name, part in (
+            ("possession_stats", windows.possession_windows(tables)),
+            ("xg_stats", windows.xg_windows(tables)),
+            ("pass_stats", windows.pass_windows(tables)),
+        ):
+            writer = part.write.mode("overwrite")
+            if by_match:
+                writer = part.hint("rebalance", "match_id").write.mode("overwrite").partitionBy("match_id")
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(f"{root}/{name}")
+    finally:
+        tables.unpersist()
+
+
+def read_window_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The three stored window tables as one row per (match, team, window)."""
+    read = lambda name, values: spark.read.schema(f"{KEY_SCHEMA}, {values}").parquet(f"{root}/{name}")
+    possession = read("possession_stats", "possession_percentage double")
+    xg = read("xg_stats", "total_xg double, avg_xg double, shots_count bigint")
+    passes = read("pass_stats", "total_passes bigint, completed_passes bigint, pass_completion_pct double")
+    joined = possession.join(xg, windows.WINDOW_KEY, "left").join(passes, windows.WINDOW_KEY, "left")
+    return joined.select(
         *windows.WINDOW_KEY,
-        (F.lit(100.0) * F.col("_events") / F.sum("_events").over(share)).alias("possession_percentage"),
-        "total_xg",
+        "possession_percentage",
+        F.coalesce("total_xg", F.lit(0.0)).alias("total_xg"),
         "avg_xg",
-        "shots_count",
-        "total_passes",
-        "completed_passes",
-        (F.lit(100.0) * ratio(F.col("completed_passes"), F.col("total_passes"))).alias("pass_completion_pct"),
+        F.coalesce("shots_count", F.lit(0)).cast("long").alias("shots_count"),
+        F.coalesce("total_passes", F.lit(0)).cast("long").alias("total_passes"),
+        F.coalesce("completed_passes", F.lit(0)).cast("long").alias("completed_passes"),
+        "pass_completion_pct",
     )
 
 
-def start_window_tables_stream(
-    decoded: DataFrame,
-    kickoffs: DataFrame,
-    tables_root: str,
-    checkpoint: str,
-    lateness: str = "25 minutes",
-    processing_time: str | None = "10 seconds",
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Append closed windows to possession_stats, xg_stats and pass_stats under `tables_root`.
-
-    Each micro-batch writes its own `batch=<id>` folder in every table, so a
-    re-run batch replaces its own output.
-    """
+def window_tables_sink(kickoffs: DataFrame, root: str) -> BatchSink:
+    """A `matches_sink` of the live job that keeps the window tables under `root`; `kickoffs` has match_id and kickoff."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = closed_window_tables(batch).persist()
-        try:
-            part = f"batch={epoch_id}"
-            windows.possession_windows(rows).write.mode("overwrite").parquet(f"{tables_root}/possession_stats/{part}")
-            windows.xg_windows(rows).write.mode("overwrite").parquet(f"{tables_root}/xg_stats/{part}")
-            windows.pass_windows(rows).write.mode("overwrite").parquet(f"{tables_root}/pass_stats/{part}")
-        finally:
-            rows.unpersist()
+    def update(events: DataFrame, epoch_id: int) -> None:
+        write_window_tables(windows.window_tables(windows.with_event_time(events, kickoffs)), root, by_match=True)
 
-    counts = window_counts_stream(decoded, kickoffs, lateness)
-    writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return update
