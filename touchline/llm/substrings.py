@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from touchline.llm.suffixes import repeated_starts
 from touchline.llm.text import utf8
-from touchline.session import shared_dir
+from touchline.session import run_dir
 
 #: Bytes of an anchor, at most; a shorter one makes fewer stretches but stands elsewhere more often.
 ANCHOR = 64
@@ -124,6 +124,12 @@ def _repeated(rows: np.ndarray, starts: np.ndarray, pieces: list[bytes], length:
     return rows[of], first + offset, last + offset + length - 1
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written as a table. Unlike a checkpoint it is compressed, which counts where pieces of text are kept."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", length: int = 400, slice_bytes: int = SLICE, many: int = MANY) -> DataFrame:
     """Cut out of every text each byte of a `length`-byte string that starts at any other place as well.
 
@@ -133,7 +139,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     all copies go. A null text is empty. Repeated rows are copies of each other. An
     empty table gives no rows. Other columns are left out.
     """
-    shared_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "repeats")
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("doc_id"), value.alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # rows with one number have the same text
@@ -152,7 +158,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "n", "anchor", "whole"])
 
     schema = "row long, start long, n long, anchor long, whole long"
-    parts = docs.select("row", "text").mapInArrow(split, schema).checkpoint()
+    parts = _written(docs.select("row", "text").mapInArrow(split, schema), f"{folder}/stretches")
     kinds = parts.groupBy("anchor", "whole", "n").agg(F.count("row").alias("copies"), F.min(F.struct("row", "start")).alias("one"))
     several = kinds.groupBy("anchor").agg(F.count("whole").alias("kinds")).where("kinds > 1")
     same = parts.join(kinds.where("copies > 1").select("anchor", "whole", "n"), ["anchor", "whole", "n"])
@@ -179,7 +185,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                 kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary()
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["row", "start", "key", "piece"])
 
-    pieces = texts.mapInArrow(fetch, "row long, start long, key long, piece binary").checkpoint()
+    pieces = _written(texts.mapInArrow(fetch, "row long, start long, key long, piece binary"), f"{folder}/pieces")
     single = pieces.where("piece IS NULL")
     twice = single.groupBy("key").agg(F.count("row").alias("copies")).where("copies > 1")
     counted = single.join(twice, "key").select("row", "start", (F.col("start") + length).alias("end"))
