@@ -99,7 +99,8 @@ def test_match_state_stream_equals_batch(spark, data_dir, scratch):
 
 
 def test_dashboard_stream_equals_batch(spark, data_dir, scratch):
-    result = run_stateful(spark, live_streams.dashboard_stream(stream_of(spark, data_dir, scratch)), scratch, ["team"])
+    players = live_streams.player_totals_stream(stream_of(spark, data_dir, scratch))
+    result = stats.dashboard_of_players(run_stateful(spark, players, scratch, ["team", "player"]))
     expected = stats.dashboard_stats(decoded_batch(spark, data_dir))
     assert_same_rows(result.select(*expected.columns).collect(), expected.collect())
 

@@ -3,11 +3,14 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from touchline.operators import quality
-from touchline.plans import topic
+from touchline.plans import maintenance, topic
 from touchline.plans.tables import Tables
+from touchline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
+from touchline.streaming.archive import read_archive, seed_archive
 
 
 def test_duplicate_messages_brute_force(spark, data_dir):
@@ -110,3 +113,45 @@ def test_order_events_brute_force(spark, bucket):
         ordered = sorted((r for r in rows if r[0] == m), key=lambda r: (r[1] is None, r[1] or 0, r[2]))
         expected += [(m or 0, r[2], i + 1) for i, r in enumerate(ordered)]
     assert got == sorted(expected)
+
+
+def test_completeness_finds_gaps_and_wrong_scores(spark):
+    schema = "match_id long, id string, index int, type string, team string, shot_outcome string"
+    rows = [
+        (1, "a", 1, "Pass", "Réal", None),
+        (1, "b", 2, "Shot", "Re\u0301al ", "Goal"),  # another Unicode form, and a space
+        (1, "b", 2, "Shot", "Re\u0301al ", "Goal"),
+        (1, "c", 3, "Own Goal For", "B", None),
+        (2, "d", 2, "Shot", "B", "Goal"),
+        (2, "e", 5, "Pass", None, None),
+        (3, "f", 1, "Pass", "A", None),
+        (3, "g", 3, "Pass", "A", None),
+        (4, "h", None, "Pass", "A", None),
+        (None, "i", 7, "Pass", "A", None),
+    ]
+    listed = [(1, "Réal", "B", 1, 1), (2, "A", "B", 1, 0), (4, "A", "B", None, 0), (5, "A", "B", 0, 0)]
+    fixtures = spark.createDataFrame(listed, "match_id long, home_team string, away_team string, home_score int, away_score int")
+    result = quality.match_completeness(spark.createDataFrame(rows, schema), fixtures).orderBy("match_id")
+    assert [tuple(r) for r in result.collect()] == [
+        (1, 3, 0, None, 1, 1, True, True),
+        (2, 5, 3, 1, 0, 1, False, False),
+        (3, 3, 1, 2, None, None, None, False),
+        (4, 0, 0, None, 0, 0, None, True),
+    ]
+
+
+def test_backfill_adds_each_missing_event_once(spark, data_dir, scratch):
+    t = Tables(spark, f"{data_dir}/odd")
+    provided = t.provider_events.where("match_id IS NOT NULL AND id IS NOT NULL")
+    keys = {(r.match_id, r.id) for r in provided.select("match_id", "id").collect()}
+    known = sorted(keys)[::2]
+    history = spark.createDataFrame(known, "match_id long, id string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA if f.name not in history.columns]
+    archive = f"{scratch}/archive"
+    seed_archive(history.select("*", *missing).select(*ARCHIVE_COLUMNS), archive)
+    added = maintenance.backfill_archive(spark, archive, t.provider_events)
+    rows = added.collect()
+    assert sorted((r.match_id, r.id) for r in rows) == sorted(keys - set(known))
+    assert any(r.location and r.location.startswith("[") for r in rows)
+    assert maintenance.backfill_archive(spark, archive, t.provider_events).count() == 0
+    assert read_archive(spark, archive).count() == len(keys)

@@ -89,8 +89,8 @@ def out_of_order_messages(decoded: DataFrame, index_bucket: int = LATE_INDEX_BUC
     message of the match delivered with a larger index.
 
     No window runs over all messages of a match. The running maximum is
-    taken inside (match, delivery minute) groups and carried across minutes
-    by a small per-minute aggregate. The first message delivered with a
+    taken inside (match, delivery second) groups and carried across seconds
+    by a small per-second aggregate. The first message delivered with a
     larger index always set a new running maximum (a "record"), and records
     rise in index as they are delivered, so it is the record with the smallest
     index above the late one: looked up inside (match, index bucket) groups,
@@ -98,19 +98,19 @@ def out_of_order_messages(decoded: DataFrame, index_bucket: int = LATE_INDEX_BUC
     """
     rows = decoded.where(F.col("match_id").isNotNull() & F.col("index").isNotNull()).select(
         "partition", "offset", "match_id", "index", "delivered_at",
-        F.date_trunc("minute", "delivered_at").alias("_minute"),
+        F.date_trunc("second", "delivered_at").alias("_second"),
     )
-    minute_max = rows.groupBy("match_id", "_minute").agg(F.max("index").alias("_minute_max"))
-    earlier_minutes = Window.partitionBy("match_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = minute_max.select("match_id", "_minute", F.max("_minute_max").over(earlier_minutes).alias("_carried"))
-    earlier_in_minute = (
-        Window.partitionBy("match_id", "_minute")
+    second_max = rows.groupBy("match_id", "_second").agg(F.max("index").alias("_second_max"))
+    earlier_seconds = Window.partitionBy("match_id").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    carried = second_max.select("match_id", "_second", F.max("_second_max").over(earlier_seconds).alias("_carried"))
+    earlier_in_second = (
+        Window.partitionBy("match_id", "_second")
         .orderBy("delivered_at", "partition", "offset")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     ranked = (
-        rows.withColumn("_inside", F.max("index").over(earlier_in_minute))
-        .join(carried, ["match_id", "_minute"])
+        rows.withColumn("_inside", F.max("index").over(earlier_in_second))
+        .join(carried, ["match_id", "_second"])
         .withColumn("max_index_before", F.greatest("_inside", "_carried"))
     )
     before = F.col("max_index_before")
@@ -163,6 +163,50 @@ def _nfc_trimmed(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()))
 
 
+def match_completeness(events: DataFrame, fixtures_latest: DataFrame) -> DataFrame:
+    """Per match: numbers missing from its event index, and whether its goals agree with the listed score.
+
+    Copies of an event count once. `first_missing` is the lowest number from 1
+    to `last_index` that no event has. Team names are compared trimmed and in
+    one Unicode form. Goals and `score_agrees` are null for unlisted matches.
+    """
+    events = events.where(F.col("match_id").isNotNull())
+    present = events.select("match_id", F.col("index").cast("long").alias("at")).distinct()
+    numbered = present.where("at > 0")
+    last = present.groupBy("match_id").agg(
+        F.greatest(F.max("at"), F.lit(0)).alias("last_index"), F.count_if(F.col("at") > 0).alias("n_present")
+    )
+    # The lowest gap is at 1 or right after a number that is there, so no match is sorted as a whole.
+    after = numbered.select("match_id", (F.col("at") + 1).alias("at")).union(last.select("match_id", F.lit(1).cast("long")))
+    gaps = after.join(numbered, ["match_id", "at"], "left_anti").groupBy("match_id").agg(F.min("at").alias("gap"))
+
+    goal = (F.col("type") == "Own Goal For") | ((F.col("type") == "Shot") & (F.col("shot_outcome") == "Goal"))
+    goals = events.where(goal & F.col("id").isNotNull()).select("match_id", "id", "team").distinct()
+    goals = goals.select("match_id", "id", _nfc_trimmed("team").alias("team"))
+    listed = fixtures_latest.select(
+        "match_id", "home_score", "away_score", _nfc_trimmed("home_team").alias("home"), _nfc_trimmed("away_team").alias("away")
+    )
+    scored = listed.join(goals, "match_id", "left").groupBy("match_id", "home_score", "away_score").agg(
+        F.count_distinct(F.when(F.col("team") == F.col("home"), F.col("id"))).alias("home_goals"),
+        F.count_distinct(F.when(F.col("team") == F.col("away"), F.col("id"))).alias("away_goals"),
+    )
+    known = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    agrees = F.when(known, (F.col("home_goals") == F.col("home_score")) & (F.col("away_goals") == F.col("away_score")))
+    scored = scored.select("match_id", "home_goals", "away_goals", agrees.alias("score_agrees"))
+
+    missing = F.col("last_index") - F.col("n_present")
+    return last.join(gaps, "match_id").join(scored, "match_id", "left").select(
+        "match_id",
+        F.col("last_index").cast("int").alias("last_index"),
+        missing.alias("missing_events"),
+        F.when(F.col("gap") <= F.col("last_index"), F.col("gap").cast("int")).alias("first_missing"),
+        "home_goals",
+        "away_goals",
+        "score_agrees",
+        ((missing == 0) & F.coalesce("score_agrees", F.lit(True))).alias("complete"),
+    )
+
+
 def team_name_variants(event_teams: DataFrame, catalogue_names: DataFrame) -> DataFrame:
     """Event spellings that are not a catalogue name but equal one after trimming and NFC.
 

@@ -119,22 +119,63 @@ def team_form_features(events: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_aggregates(distinct_players: bool = True) -> list:
-    """touches, players_active, avg_pass_length, shots, xg_total, xg_avg as aggregate columns."""
-    players = F.count_distinct("player") if distinct_players else F.size(F.collect_set("player"))
-    return [
+def dashboard_stats(events: DataFrame) -> DataFrame:
+    """Per team: touches, active players, average pass length, shots, xG total and mean."""
+    return dashboard_of_players(player_totals(events))
+
+
+def player_totals(events: DataFrame) -> DataFrame:
+    """Per (team, player): the counts and sums from which a team's dashboard figures follow."""
+    length = F.when(is_pass(), F.col("pass_length"))
+    return events.groupBy("team", "player").agg(
         F.count(F.lit(1)).alias("touches"),
-        players.cast("long").alias("players_active"),
-        F.avg(F.when(is_pass(), F.col("pass_length"))).alias("avg_pass_length"),
+        F.sum(length).alias("pass_length"),
+        F.count(length).alias("measured_passes"),
         F.count_if(is_shot()).alias("shots"),
-        F.coalesce(F.sum("shot_xg"), F.lit(0.0)).alias("xg_total"),
-        F.avg("shot_xg").alias("xg_avg"),
-    ]
+        F.sum("shot_xg").alias("xg"),
+        F.count("shot_xg").alias("rated_events"),
+    )
 
 
-def dashboard_stats(events: DataFrame) -> DataFrame:
-    """Per team: touches, active players, average pass length, shots, xG total and mean."""
-    return events.groupBy("team").agg(*dashboard_aggregates())
+def dashboard_of_players(players: DataFrame) -> DataFrame:
+    """The dashboard figures of each team, added up over its `player_totals`."""
+    return players.groupBy("team").agg(
+        F.sum("touches").alias("touches"),
+        F.count("player").alias("players_active"),
+        ratio(F.sum("pass_length"), F.sum("measured_passes")).alias("avg_pass_length"),
+        F.sum("shots").alias("shots"),
+        F.coalesce(F.sum("xg"), F.lit(0.0)).alias("xg_total"),
+        ratio(F.sum("xg"), F.sum("rated_events")).alias("xg_avg"),
+    )
+
+
+def possession_sequences(events: DataFrame) -> DataFrame:
+    """Every possession of a match: its events, passes, shots and length on the match clock.
+
+    Passes and shots are those of the team in possession. Copies of an event
+    count once; rows without a match, id, period or possession are left out.
+    start_second, end_second and seconds are null if no event has a clock.
+    """
+    key = ["match_id", "period", "possession", "possession_team"]
+    own = F.col("team") == F.col("possession_team")
+    shot = own & is_shot()
+    clock = F.col("minute") * 60 + F.col("second")
+    once = events.dropna(subset=[*key, "id"]).groupBy(*key, "id").agg(
+        F.max(own & is_pass()).alias("passed"),
+        F.max(shot).alias("shot"),
+        F.max(shot & (F.col("shot_outcome") == "Goal")).alias("goal"),
+        F.min(clock).alias("first"),
+        F.max(clock).alias("last"),
+    )
+    return once.groupBy(*key).agg(
+        F.count("id").alias("events"),
+        F.count_if("passed").alias("passes"),
+        F.count_if("shot").alias("shots"),
+        F.coalesce(F.max("goal"), F.lit(False)).alias("goal"),
+        F.min("first").alias("start_second"),
+        F.max("last").alias("end_second"),
+        (F.max("last") - F.min("first")).alias("seconds"),
+    ).withColumnRenamed("possession_team", "team")
 
 
 def preview_events(events: DataFrame, n: int = 5) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.ml import outcome_model
 from touchline.operators import catalogue, features
+from touchline.operators.stats import dashboard_of_players
 from touchline.plans.models import fit_outcome_model, fit_team_model, model_store
 from touchline.plans.tables import Tables
 from touchline.sources.feed import decode_events, read_feed_stream
@@ -166,8 +167,8 @@ def live_big_chance_alerts(spark: SparkSession, root: str, threshold: float = 0.
 
 def live_dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-team dashboard figures over the live feed."""
-    state = _run_stateful(spark, live.dashboard_stream(_decoded_stream(spark, root)), "dashboard")
-    return read_changelog(spark, state, ["team"])
+    state = _run_stateful(spark, live.player_totals_stream(_decoded_stream(spark, root)), "dashboard")
+    return dashboard_of_players(read_changelog(spark, state, ["team", "player"]))
 
 
 def live_players_active_approx(spark: SparkSession, root: str) -> DataFrame:

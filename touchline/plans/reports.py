@@ -198,3 +198,8 @@ def align_features(spark: SparkSession, root: str) -> DataFrame:
 def player_match_load(spark: SparkSession, root: str) -> DataFrame:
     """Distance covered and pressure received per player and match."""
     return stats.player_match_load(Tables(spark, root).history)
+
+
+def possession_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every possession with its passes, shots and length on the match clock."""
+    return stats.possession_sequences(Tables(spark, root).history)

@@ -65,6 +65,13 @@ def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.team_name_variants(teams, names)
 
 
+def audit_match_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Matches of the archive and the topic that lost events, by gaps in their numbering and by their score."""
+    t = Tables(spark, root)
+    columns = ["match_id", "id", "index", "type", "team", "shot_outcome"]
+    return quality.match_completeness(t.history.select(columns).unionByName(t.decoded_feed.select(columns)), t.fixtures_latest)
+
+
 def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The archive compacted to one row per (match_id, id)."""
     return quality.history_dedup(Tables(spark, root).history)

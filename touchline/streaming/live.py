@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.alerts import big_chance_alerts, shot_rates
-from touchline.operators.stats import dashboard_aggregates, match_team_stats, team_stats_aggregates
+from touchline.operators.stats import match_team_stats, player_totals, team_stats_aggregates
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -42,13 +42,13 @@ def big_chance_stream(decoded: DataFrame, threshold: float = 0.8) -> DataFrame:
     return big_chance_alerts(decoded, threshold)
 
 
-def dashboard_stream(decoded: DataFrame) -> DataFrame:
-    """Per team: touches, players_active, avg_pass_length, shots, xg_total, xg_avg.
+def player_totals_stream(decoded: DataFrame) -> DataFrame:
+    """Per (team, player): running totals; `dashboard_of_players` adds them up by team when they are read.
 
-    Streams reject exact distinct counts, so active players are kept as a
-    set per team; a squad is a few dozen names.
+    Streams reject exact distinct counts. With a row per player, active
+    players are counted exactly and no state row grows.
     """
-    return decoded.groupBy("team").agg(*dashboard_aggregates(distinct_players=False))
+    return player_totals(decoded)
 
 
 def players_active_approx_stream(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
