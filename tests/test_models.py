@@ -1,5 +1,7 @@
 """Model jobs: training, versioned saving, reloading, scoring and the retraining gate."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,23 @@ def test_scoring_without_a_bundle_is_an_error(spark, scratch):
         with pytest.raises(FileNotFoundError):
             job(spark, scratch)
     assert models.model_bundle(spark, scratch).count() == 0
+
+
+def test_backtest_learns_from_earlier_matches_only(spark):
+    def tested(last_label):
+        rows = []
+        for i in range(24):
+            season, label = i // 8, ("home_win", "away_win", "home_win", "draw")[i % 4]
+            label = last_label if season == 2 else label
+            rows.append((i, season, datetime.date(2020 + season, 1, 1 + i % 8), label, *[float((i * k) % 5) for k in range(1, 17)]))
+        schema = "match_id long, season_id int, match_date date, label string, " + ", ".join(f"{n} double" for n in FEATURE_NAMES)
+        result = outcome_model.backtest(spark.createDataFrame(rows, schema))
+        return {r.match_id: r for r in result.collect()}, outcome_model.season_accuracy(result).orderBy("season_id").collect()
+
+    found, accuracy = tested("draw")
+    assert sorted(found) == list(range(8, 24))
+    assert {(r.season_id, r.train_matches, r.baseline) for r in found.values()} == {(1, 8, "home_win"), (2, 16, "home_win")}
+    assert all(abs(r.p_home_win + r.p_draw + r.p_away_win - 1) < 1e-6 for r in found.values())
+    assert [(r.season_id, r.matches, r.baseline_accuracy) for r in accuracy] == [(1, 8, 0.5), (2, 8, 0.0)]
+    other, _ = tested("away_win")
+    assert all(other[i].prediction == found[i].prediction and other[i].p_draw == found[i].p_draw for i in found)

@@ -84,6 +84,43 @@ def predict(model: PipelineModel, features: DataFrame, keys: tuple[str, ...] = (
     )
 
 
+def backtest(matches: DataFrame) -> DataFrame:
+    """Predict each season by a model fitted only on the matches before its first one.
+
+    `matches` has the features, label, season_id and match_date of every match
+    with a result, and should be checkpointed, as each season reads it again.
+    A season without earlier matches gives no row. Beside each prediction
+    stand the size of its training set and that set's most common label.
+    """
+    spark = matches.sparkSession
+    seasons = matches.groupBy("season_id").agg(F.min("match_date").alias("start")).dropna().orderBy("start").collect()
+    result = spark.createDataFrame(
+        [],
+        "match_id bigint, season_id int, train_matches bigint, label string, baseline string, prediction string, "
+        "p_home_win double, p_draw double, p_away_win double",
+    )
+    for season_id, start in seasons:
+        earlier = matches.where(F.col("match_date") < F.lit(start))
+        counts = earlier.groupBy("label").count().orderBy(F.col("count").desc(), "label").collect()  # three rows at most
+        if not counts:
+            continue
+        model = train(training_rows(earlier.drop("label"), earlier))
+        played = matches.where(F.col("season_id") == season_id)
+        predicted = predict(model, played, keys=("match_id", "season_id", "label")).select(
+            "*", F.lit(sum(row["count"] for row in counts)).cast("long").alias("train_matches"), F.lit(counts[0].label).alias("baseline")
+        )
+        result = result.unionByName(predicted.select(*result.columns))
+    return result
+
+
+def season_accuracy(tested: DataFrame) -> DataFrame:
+    """Per season of a backtest: matches, share predicted right, and share that the baseline gets right."""
+    right = lambda guess: F.avg((F.col(guess) == F.col("label")).cast("double"))
+    return tested.groupBy("season_id").agg(
+        F.count("match_id").alias("matches"), right("prediction").alias("accuracy"), right("baseline").alias("baseline_accuracy")
+    )
+
+
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """(rank, feature, importance) of the fitted forest, highest first, ties by name."""
     forest = model.stages[-1]

@@ -7,6 +7,7 @@ one store per model kind and data folder.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ TEAM_RESULT_SCHEMA = T.StructType(
     ]
 )
 
+log = logging.getLogger(__name__)
+
 
 def model_store(spark: SparkSession, kind: str, root: str) -> str:
     """The store of model `kind` trained on the tables under `root`."""
@@ -137,6 +140,19 @@ def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return predicted.select("match_id", "label", "prediction", "p_home_win", "p_draw", "p_away_win")
 
 
+def backtest_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's results as predicted from earlier matches alone; logs every season's accuracy."""
+    shared_dir(spark)
+    t = Tables(spark, root)
+    labels = catalogue.label_by_result(t.fixtures_latest).select("match_id", "label")
+    dates = t.fixtures_latest.select("match_id", "season_id", "match_date")
+    matches = features.first_half_features(t.history, t.sides).join(labels, "match_id").join(dates, "match_id")
+    tested = outcome_model.backtest(matches.checkpoint()).checkpoint()
+    for row in outcome_model.season_accuracy(tested).orderBy("season_id").collect():
+        log.info("season %s: %s matches, accuracy %.3f, baseline %.3f", *row)
+    return tested
+
+
 def load_outcome_bundle(spark: SparkSession, store: str) -> SavedModel:
     """The newest saved outcome bundle in `store`; scoring without one is an error."""
     saved = latest_model(spark, store)
