@@ -160,6 +160,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     schema = "row long, start long, n long, anchor long, whole long"
     parts = _written(docs.select("row", "text").mapInArrow(split, schema), f"{folder}/stretches")
     kinds = parts.groupBy("anchor", "whole", "n").agg(F.count("row").alias("copies"), F.min(F.struct("row", "start")).alias("one"))
+    kinds = _written(kinds, f"{folder}/kinds")  # joins with a plain table are split where one stretch has very many copies
     several = kinds.groupBy("anchor").agg(F.count("whole").alias("kinds")).where("kinds > 1")
     same = parts.join(kinds.where("copies > 1").select("anchor", "whole", "n"), ["anchor", "whole", "n"])
     same = same.select("row", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
