@@ -71,5 +71,12 @@ def test_copies_group_under_their_smallest_id(spark):
     assert got == sorted([("5", "3"), ("3", "3"), ("9", "9"), ("8", "7"), ("7", "7"), ("7", "7"), ("None", "3"), ("None", "None")])
     kept = keep_one(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == [3, 7, 7, 9]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "9", "None"]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = (" ".join(f"{word}{i}" for i in range(100)) for word in ("red", "green", "blue"))
+    rows = [(1, first), (2, first), (2, second), (4, third), (4, third), (None, third), (None, "no id"), (None, "no id")]
+    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (2, second), (4, third), (None, "no id")], key=str)

@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 
 from touchline.llm.graph import components
 from touchline.llm.text import LOWER_ASCII, utf8
-from touchline.session import shared_dir
+from touchline.session import run_dir, shared_dir
 
 BITS = 64
 SEED = 42
@@ -226,12 +226,18 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, **settings: object) -> DataFrame:
-    """The documents without near duplicates: of each component the row with the smallest id stays.
+    """The documents without near duplicates: exactly one row of each component stays.
 
-    Columns stay as they are. Rows without id are kept, as nothing names them.
-    Settings are those of `near_duplicates`.
+    It is the one with the smallest id; rows without id come last. Every row
+    counts by itself, so ids may be missing, repeated, or stand on different
+    texts. Columns stay as they are. Settings are those of `near_duplicates`.
     """
     id_col = settings.get("id_col", "doc_id")
-    found = near_duplicates(docs, **settings)
-    others = found.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs[id_col] == others["_other"], "left_anti")
+    # Row numbers can change when a table is computed again, so they are written before the search.
+    path = run_dir(docs.sparkSession, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    found = near_duplicates(rows, **{**settings, "id_col": "_row"}).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("_id").isNull(), "_id", "_row")
+    first = found.join(rows.select("_row", F.col(id_col).alias("_id")), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
