@@ -15,7 +15,7 @@ def test_calls_link_follow_what_they_need_and_are_checked(spark):
     schema = '{"type":"object","properties":{"x":{"type":"integer"}},"required":["x"]}'
     tools = spark.createDataFrame([("add", schema), ("add", schema)], "name string, schema string")
     frames = spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string")
-    rows = link_tool_calls(*frames, tools, max_rounds=5).collect()
+    rows = link_tool_calls(*frames, tools).collect()
     assert len(rows) == 5
     first = sorted((r for r in rows if r.conv_id == 1), key=lambda r: (r.order_turn, r.order_step, r.call_id))
     assert [(r.call_id, r.problem, r.result) for r in first] == [("c", "arguments are not JSON", None), ("b", "$.x: not integer", None), ("a", None, "é")]
@@ -24,6 +24,15 @@ def test_calls_link_follow_what_they_need_and_are_checked(spark):
     assert link_tool_calls(frames[0].limit(0), frames[1], tools).count() == 0
 
 
+def test_long_chains_logged_in_reverse_have_an_order(spark):
+    calls = [(1, f"c{i}", 50 - i, "add", "{}", [f"c{i - 1}"]) for i in range(24)] + [(2, "a", 1, "add", "{}", ["b"]), (2, "b", 1, "add", "{}", ["a"]), (2, "c", 1, "add", "{}", ["b"])]
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    rows = link_tool_calls(spark.createDataFrame(calls, CALLS), results, spark.createDataFrame([("add", "{}")], "name string, schema string")).collect()
+    ordered = sorted((r.order_turn, r.order_step, int(r.call_id[1:])) for r in rows if r.conv_id == 1)
+    assert [i for _, _, i in ordered] == list(range(24))
+    assert {r.order_turn for r in rows if r.conv_id == 2} == {None}
+
+
 def test_schema_rules():
     schema = json.loads('{"type":"object","additionalProperties":false,"properties":{"a":{"type":"array","items":{"enum":[1,2]}},"n":{"type":["number","null"],"maximum":3}}}')
     assert problem({"a": [1, 2], "n": None}, schema) is None

@@ -47,7 +47,7 @@ def problem(value: Any, schema: dict, at: str = "$") -> str | None:
     return None
 
 
-def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, max_rounds: int = 20) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call, with its result and its place in the conversation.
 
     `calls`: conv_id, call_id, turn, name, arguments (JSON), needs (ids of the
@@ -60,8 +60,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, max_
     none) and record (call and result as canonical JSON). Of calls with the same
     id the earliest counts. Calls without id or conversation are dropped, as
     nothing can refer to them. Needs that don't exist are ignored. Calls that
-    need each other in a circle, or follow more than `max_rounds` calls that
-    are logged after them, have no order.
+    need each other in a circle, and those that need such calls, have no order.
+    Ordering takes as many rounds as the longest chain of calls that are not
+    logged after those they need; a circle takes one for each call of its
+    conversation.
     """
     shared_dir(calls.sparkSession)
     key = ["conv_id", "call_id"]
@@ -69,17 +71,22 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, max_
     calls = named.agg(F.min(F.struct("turn", "name", "arguments", "needs")).alias("call")).select(*key, "call.*")
     results = results.groupBy(key).agg(F.min(F.struct("turn", "content")).alias("result")).select(*key, "result.content")
     place = F.struct(F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), F.lit(0).alias("step"))
-    order = calls.select(*key, place.alias("place")).checkpoint()
+    sizes = calls.groupBy("conv_id").agg(F.count("call_id").alias("size"))
+    order = calls.join(sizes, "conv_id").select(*key, "size", place.alias("place"), F.lit(False).alias("circular")).checkpoint()
     needs = calls.select(*key, F.explode(F.array_distinct("needs")).alias("need"))
     needs = needs.join(order.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"]).checkpoint()
-    for _ in range(max_rounds):
-        before = order.select("conv_id", F.col("call_id").alias("need"), F.col("place").alias("earlier"))
-        latest = needs.join(before, ["conv_id", "need"]).groupBy(key).agg(F.max("earlier").alias("latest"))
+    moving = True
+    while moving:
+        before = order.select("conv_id", F.col("call_id").alias("need"), F.col("place").alias("earlier"), F.col("circular").alias("stuck"))
+        latest = needs.join(before, ["conv_id", "need"]).groupBy(key).agg(F.max("earlier").alias("latest"), F.max("stuck").alias("stuck"))
         after = F.struct(F.col("latest.turn").alias("turn"), (F.col("latest.step") + 1).alias("step"))
-        late = F.col("latest").isNotNull() & (F.col("latest") >= F.col("place"))
-        order = order.join(latest, key, "left").select(*key, F.when(late, after).otherwise(F.col("place")).alias("place"), late.alias("late")).checkpoint()
-        if order.where("late").isEmpty():
-            break
+        late = ~F.col("circular") & F.coalesce(F.col("latest") >= F.col("place"), F.lit(False))
+        # Without a circle, no call has as many steps before it as its conversation has calls.
+        circular = F.col("circular") | F.coalesce("stuck", F.lit(False)) | (late & (F.col("latest.step") + 1 >= F.col("size")))
+        moved = late | (circular != F.col("circular"))
+        place = F.when(late, after).otherwise(F.col("place")).alias("place")
+        order = order.join(latest, key, "left").select(*key, "size", place, circular.alias("circular"), moved.alias("moved")).checkpoint()
+        moving = not order.where("moved").isEmpty()
 
     @arrow_udf("struct<problem:string,record:string>")
     def check(call_id: pa.Array, name: pa.Array, arguments: pa.Array, schema: pa.Array, content: pa.Array) -> pa.Array:
@@ -96,5 +103,5 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, max_
     tools = tools.groupBy("name").agg(F.min("schema").alias("schema"))
     rows = calls.join(results, key, "left").join(tools, "name", "left").join(order, key, "left")
     rows = rows.withColumn("checked", check.asNondeterministic()("call_id", "name", "arguments", "schema", "content"))
-    placed = lambda part: F.when(~F.coalesce("late", F.lit(False)), F.col(f"place.{part}")).alias(f"order_{part}")
+    placed = lambda part: F.when(~F.col("circular"), F.col(f"place.{part}")).alias(f"order_{part}")
     return rows.select(*key, "name", placed("turn"), placed("step"), "checked.problem", F.col("content").alias("result"), "checked.record")
