@@ -13,8 +13,12 @@ from touchline.llm.packing import pack
 from touchline.llm.quality import fit_quality, quality_score
 from touchline.llm.secrets import discovery_levels, secret_spans
 from touchline.llm.simhash import near_duplicates
+from touchline.llm.source_audit import audit_sources
 from touchline.llm.substrings import remove_repeats
 from touchline.llm.surrogates import replace_personal_data
+from touchline.llm.web_archive import read_archive, write_archive
+from touchline.llm.whitening import whiten
+from touchline.session import run_dir
 from touchline.sources.tables import table_path
 
 
@@ -98,3 +102,35 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     spans = F.size("spans").cast("long").alias("n_spans")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each source apart."""
+    return audit_sources(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, one row each."""
+    found = whiten(read_table(spark, root, "embeddings"), components=8)
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", "at").alias("explained"),
+        "identity_error",
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to a web archive, then look every URL up in it; what the archive holds of each page."""
+    pages, folder = read_table(spark, root, "pages"), run_dir(spark, "web-archive")
+    write_archive(pages, folder)
+    return read_archive(spark, folder, pages).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
