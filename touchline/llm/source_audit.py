@@ -36,6 +36,8 @@ MAX_COUNTED = 300_000
 MAX_TERMS = 250_000
 #: Transducers that workers hold at a time.
 BROADCAST_BYTES = 64_000_000
+#: Tasks that share the terms of one language.
+SPREAD = 200
 #: Shares are whole numbers of this many parts.
 SCALE = 1_000_000_000
 
@@ -217,8 +219,11 @@ def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200)
     unused = F.transform(F.array_sort(F.collect_list(F.struct("number", _share("0", "total").alias("p")))), lambda s: s["p"])
     unused = groups.where("total IS NOT NULL").groupBy("lang").agg(unused.alias("unused"))
     languages = languages.select("lang", (F.col("lang_total") + F.col("terms")).alias("lang_total")).join(unused, "lang")
+    # A language may hold most terms, so its row is repeated and its terms are dealt out among the copies.
+    languages = languages.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
     shares = counts.join(groups, ["lang", "source"]).select("lang", "ordinal", "n", F.struct("number", _share("n", "total").alias("p")).alias("share"))
-    terms = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.collect_list("share").alias("used")).join(languages, "lang")
+    terms = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.collect_list("share").alias("used"))
+    terms = terms.withColumn("part", F.col("ordinal") % SPREAD).join(languages, ["lang", "part"])
 
     sums = terms.select("lang", "unused", "used").mapInArrow(_pair_sums, "lang string, number long, other long, value long")
     sums = sums.groupBy("lang", "number", "other").agg(F.sum("value").alias("value"))
