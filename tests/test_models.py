@@ -79,15 +79,29 @@ def test_outcome_model_bundle_and_predictions(spark, data_dir):
     bundle = models.model_bundle(spark, root).collect()[0]
     assert bundle.classes == OUTCOME_CLASSES and bundle.features == FEATURE_NAMES
     assert "RandomForest" in bundle.model_type
-    predicted = models.predict_outcome(spark, root).collect()
-    for r in predicted:
-        assert abs(sum(r.probabilities.values()) - 1) < 1e-6
-        assert r.probabilities[r.prediction] == max(r.probabilities.values())
     importance = models.feature_importance(spark, root).collect()
     assert len(importance) == 16 and abs(sum(r.importance for r in importance) - 1) < 1e-6
     assert [r["rank"] for r in importance] == list(range(1, 17))
 
 
+def test_latest_windows_are_scored_by_their_own_model(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    models.fit_outcome_model(spark, root)
+    scored = {r.match_id: r for r in models.train_and_score(spark, root).collect()}
+    models.fit_outcome_model(spark, root)  # a newer model of first halves changes nothing
+    predicted = models.predict_outcome(spark, root).collect()
+    assert len(predicted) == len(scored) > 0
+    for r in predicted:
+        other = scored[r.match_id]
+        assert r.prediction == other.prediction and abs(sum(r.probabilities.values()) - 1) < 1e-6
+        assert r.probabilities == {"home_win": other.p_home_win, "draw": other.p_draw, "away_win": other.p_away_win}
+        assert r.probabilities[r.prediction] == max(r.probabilities.values())
+    labels = {r.match_id: r.label for r in models.outcome_training_rows(spark, root).collect()}
+    played = [(labels[i], r.prediction) for i, r in scored.items() if i in labels]
+    common = max(sum(label == c for label, _ in played) for c in OUTCOME_CLASSES)
+    assert sum(a == b for a, b in played) >= common - 0.05 * len(played)
+
+
 def test_outcome_report_names(spark, data_dir):
     report = models.train_and_report(spark, f"{data_dir}/sf0.01").collect()
     assert report and all(r.label.endswith(" Win") or r.label == "Draw" for r in report)

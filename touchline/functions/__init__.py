@@ -4,11 +4,13 @@ from touchline.functions.columns import (
     clock_micros,
     completed_pass,
     event_time,
+    from_micros,
     is_pass,
     is_shot,
     nan_to_null,
     null_field_count,
     ratio,
+    to_micros,
     window_start,
 )
 
@@ -16,10 +18,12 @@ __all__ = [
     "clock_micros",
     "completed_pass",
     "event_time",
+    "from_micros",
     "is_pass",
     "is_shot",
     "nan_to_null",
     "null_field_count",
     "ratio",
+    "to_micros",
     "window_start",
 ]

@@ -76,6 +76,19 @@ def window_start(ts: str | Column, duration: str = "5 minutes") -> Column:
     return F.window(_col(ts), duration).start
 
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def to_micros(ts: str | Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP_NTZ that means UTC."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+
+
+def from_micros(micros: str | Column) -> Column:
+    """The TIMESTAMP_NTZ, meaning UTC, of microseconds since the epoch."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.expr(_EPOCH))
+
+
 def null_field_count(columns: list[str]) -> Column:
     """How many of the given columns are NULL in a row."""
     total = F.lit(0)

@@ -18,7 +18,7 @@ from touchline.plans.tables import Tables
 from touchline.sources.feed import decode_events, read_feed_stream
 from touchline.sources.tables import table_path
 from touchline.session import run_dir
-from touchline.streaming import live
+from touchline.streaming import closing, live, ordering
 from touchline.sources.tables import read_history
 from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, seed_archive, start_live_job
 from touchline.streaming.live import changelog_writer, read_changelog
@@ -34,6 +34,12 @@ def _decoded_stream(spark: SparkSession, root: str) -> DataFrame:
     return decode_events(messages, keep=("partition", "offset"))
 
 
+def _delivered_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded messages with their delivery time and raw value."""
+    messages = read_feed_stream(spark, table_path(root, "feed_messages"), FILES_PER_TRIGGER)
+    return decode_events(messages.withColumnRenamed("timestamp", "delivered_at"), keep=("partition", "offset", "delivered_at", "value"))
+
+
 def _run_stateful(spark: SparkSession, aggregated: DataFrame, name: str) -> str:
     run = run_dir(spark, name)
     query = live.start_stateful(aggregated, f"{run}/state", f"{run}/checkpoint", available_now=True)
@@ -69,6 +75,22 @@ def stream_window_tables_live(spark: SparkSession, root: str) -> DataFrame:
     return read_window_tables(spark, f"{run}/tables")
 
 
+def closed_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each five-minute window of the topic as published when it closed, beside the events that came too late for it."""
+    run = run_dir(spark, "closed-windows")
+    decoded, kickoffs = _delivered_stream(spark, root), Tables(spark, root).kickoffs
+    closing.start_closing_windows(decoded, kickoffs, run, f"{run}/checkpoint", available_now=True).awaitTermination()
+    return closing.read_window_closings(spark, run, f"{run}/checkpoint")
+
+
+def live_ordered_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the topic: released in index order within its match, late or repeated."""
+    run = run_dir(spark, "ordered-events")
+    messages = _delivered_stream(spark, root).withColumn("value", F.col("value").cast("string"))
+    ordering.start_ordering(messages, run, f"{run}/checkpoint", available_now=True).awaitTermination()
+    return ordering.read_ordered_events(spark, run, f"{run}/checkpoint").drop("value")
+
+
 def live_halftime_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Each live match's result as foreseen from its first half.
 

@@ -33,6 +33,9 @@ TEAM_RESULT_SCHEMA = T.StructType(
     ]
 )
 
+#: Kind of the outcome model that scores latest-window features.
+LATEST_WINDOWS = "outcome-latest"
+
 log = logging.getLogger(__name__)
 
 
@@ -118,13 +121,29 @@ def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
 def fit_outcome_model(
     spark: SparkSession, root: str, store: str | None = None
 ) -> tuple[SavedModel, PipelineModel, DataFrame]:
-    """Train and publish a new outcome bundle; the training rows (one per match) are checkpointed first."""
+    """Train on first halves and publish a new outcome bundle."""
+    return _fit_and_save(spark, outcome_training_rows(spark, root), store or model_store(spark, "outcome", root))
+
+
+def fit_latest_outcome_model(spark: SparkSession, root: str) -> tuple[SavedModel, PipelineModel, DataFrame]:
+    """Train on the latest-window features of played matches and publish a bundle beside that of first halves.
+
+    A window of five minutes holds far smaller counts than a half, so such features need a model of their own.
+    """
+    t = Tables(spark, root)
+    latest = features.align_features(features.match_features_latest(t.window_tables, t.sides))
+    rows = outcome_model.training_rows(latest, catalogue.label_by_result(t.fixtures_latest))
+    return _fit_and_save(spark, rows, model_store(spark, LATEST_WINDOWS, root))
+
+
+def _fit_and_save(spark: SparkSession, rows: DataFrame, store: str) -> tuple[SavedModel, PipelineModel, DataFrame]:
+    """The training rows (one per match) are checkpointed first, as the forest reads them several times."""
     shared_dir(spark)
-    rows = outcome_training_rows(spark, root).checkpoint(eager=True)
+    rows = rows.checkpoint(eager=True)
     model = outcome_model.train(rows)
     saved = save_model(
         spark,
-        store or model_store(spark, "outcome", root),
+        store,
         model,
         outcome_model.OUTCOME_MODEL_TYPE,
         OUTCOME_CLASSES,
@@ -189,24 +208,22 @@ def model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("matches").cast("double")))
 
 
-def _latest_features(spark: SparkSession, root: str, saved: SavedModel) -> DataFrame:
+def _predict_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Every match's latest-window features scored by the newest saved model of such features."""
+    saved = load_outcome_bundle(spark, model_store(spark, LATEST_WINDOWS, root))
     t = Tables(spark, root)
     latest = features.match_features_latest(t.window_tables, t.sides)
-    return features.align_features(latest, saved.features or FEATURE_NAMES)
+    return outcome_model.predict(saved.load(), features.align_features(latest, saved.features or FEATURE_NAMES))
 
 
 def predict_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Every match's predicted outcome from its latest window features, with a class -> probability map."""
-    saved = outcome_bundle(spark, root)
-    predicted = outcome_model.predict(saved.load(), _latest_features(spark, root, saved))
-    return predicted.select("match_id", "prediction", "probabilities")
+    return _predict_latest(spark, root).select("match_id", "prediction", "probabilities")
 
 
 def score_match_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Every match's predicted outcome with the three class probabilities as columns."""
-    saved = outcome_bundle(spark, root)
-    predicted = outcome_model.predict(saved.load(), _latest_features(spark, root, saved))
-    return predicted.select("match_id", "prediction", "p_home_win", "p_draw", "p_away_win")
+    return _predict_latest(spark, root).select("match_id", "prediction", "p_home_win", "p_draw", "p_away_win")
 
 
 def outcome_report(spark: SparkSession, root: str) -> DataFrame:
@@ -254,18 +271,18 @@ def train_and_rank_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_and_predict(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the outcome model, then predict every match."""
-    fit_outcome_model(spark, root)
+    """Train and save the outcome model of latest-window features, then predict every match."""
+    fit_latest_outcome_model(spark, root)
     return predict_outcome(spark, root)
 
 
 def train_and_score(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the outcome model, then score every match."""
-    fit_outcome_model(spark, root)
+    """Train and save the outcome model of latest-window features, then score every match."""
+    fit_latest_outcome_model(spark, root)
     return score_match_outcomes(spark, root)
 
 
 def train_and_report(spark: SparkSession, root: str) -> DataFrame:
-    """Train and save the outcome model, then report every match in words."""
-    fit_outcome_model(spark, root)
+    """Train and save the outcome model of latest-window features, then report every match in words."""
+    fit_latest_outcome_model(spark, root)
     return outcome_report(spark, root)

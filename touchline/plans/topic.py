@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchline.operators import quality, stats
 from touchline.plans.tables import Tables
 from touchline.schema import ARCHIVE_COLUMNS
-from touchline.session import run_dir
-from touchline.sinks import exports
+from touchline.session import run_dir, shared_dir
+from touchline.sinks import exports, publishing
 from touchline.sources import provider
 from touchline.sources.feed import classify_messages
 
@@ -134,3 +134,11 @@ def publish_match_events(
     exports.publish_match_messages(messages, path=path)
     back = spark.read.schema("match_id bigint, seq int, value string, key string").json(path)
     return back.select("match_id", "seq", "key", "value")
+
+
+def publish_changed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Send the provider events that the topic lacks or holds in an older form; returns what was sent and why."""
+    shared_dir(spark)
+    t = Tables(spark, root)
+    sent = publishing.publish_changes(t.provider_events, t.feed, f"{run_dir(spark, 'published')}/log")
+    return sent.select("match_id", "id", "index", "reason")
