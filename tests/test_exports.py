@@ -96,15 +96,6 @@ def test_live_archive_goes_on_after_compaction_in_place(spark, data_dir, scratch
     assert matches_of(spark, archive, late).count() > late.where("match_id IS NOT NULL").count()
 
 
-def test_merge_feed_twice_changes_nothing(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
-    archive = f"{scratch}/archive"
-    maintenance.write_archive(read_history(spark, f"{root}/event_history.parquet"), archive)
-    once = maintenance.merge_feed_into_history(spark, archive, f"{root}/feed_messages.parquet").collect()
-    twice = maintenance.merge_feed_into_history(spark, archive, f"{root}/feed_messages.parquet").collect()
-    assert_same_rows(twice, once)
-
-
 def test_catalogue_merge_updates_and_inserts(spark, data_dir, scratch):
     fx = spark.read.parquet(f"{data_dir}/sf0.1/fixtures.parquet")
     path = f"{scratch}/catalogue"

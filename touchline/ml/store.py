@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,11 @@ def save_model(
     return saved
 
 
+def save_report(rows: DataFrame, store: str, name: str) -> None:
+    """Add a small table of quality figures to the reports beside the models, with the time."""
+    rows.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").json(f"{store.rstrip('/')}/_reports/{name}")
+
+
 def latest_model(spark: SparkSession, store: str) -> SavedModel | None:
     """The newest published version, or None when nothing was saved."""
     try:

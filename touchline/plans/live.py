@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from touchline.ml import outcome_model
 from touchline.operators import catalogue, features
 from touchline.operators.stats import dashboard_of_players
-from touchline.plans.models import fit_outcome_model, fit_team_model, model_store
+from touchline.ml.drift import feature_shifts
+from touchline.ml.store import save_report
+from touchline.plans.models import fit_outcome_model, fit_team_model, model_store, outcome_training_rows
 from touchline.plans.tables import Tables
 from touchline.sources.feed import decode_events, read_feed_stream
 from touchline.sources.tables import table_path
-from touchline.session import run_dir
+from touchline.schema import FEATURE_NAMES
+from touchline.session import run_dir, shared_dir
 from touchline.streaming import closing, live, ordering
 from touchline.sources.tables import read_history
 from touchline.streaming.archive import LiveJob, ingest_tag, read_archive, seed_archive, start_live_job
 from touchline.streaming.live import changelog_writer, read_changelog
+from touchline.streaming.totals import seed_totals
 from touchline.streaming.windows import read_window_tables, window_tables_sink
 
 # Files of the topic folder read per micro-batch: bounds a batch when the topic
@@ -96,8 +100,8 @@ def live_halftime_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
     Trains the outcome model on the archive's first halves and scores the same
     features of the live matches. `label` is the real result, if known, and
-    in_training tells whether the model has seen the match, so accuracy can be
-    taken over the others.
+    in_training tells whether the model has seen the match. The accuracy over
+    the others goes to the model's reports.
     """
     t = Tables(spark, root)
     saved, _, trained_on = fit_outcome_model(spark, root)
@@ -106,7 +110,7 @@ def live_halftime_outcomes(spark: SparkSession, root: str) -> DataFrame:
     predicted = outcome_model.predict(saved.load(), first_half, keys=shown)
     labels = catalogue.label_by_result(t.fixtures_latest).select("match_id", "label")
     seen = trained_on.select("match_id", F.lit(True).alias("seen"))
-    return predicted.join(labels, "match_id", "left").join(seen, "match_id", "left").select(
+    found = predicted.join(labels, "match_id", "left").join(seen, "match_id", "left").select(
         "match_id",
         *[F.col(name).cast("double").alias(name) for name in shown[1:]],
         "label",
@@ -115,14 +119,38 @@ def live_halftime_outcomes(spark: SparkSession, root: str) -> DataFrame:
         "p_home_win",
         "p_draw",
         "p_away_win",
-    )
+    ).checkpoint()
+    unseen = found.where("label IS NOT NULL AND NOT in_training")
+    accuracy = F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+    save_report(unseen.agg(F.count("match_id").alias("matches"), accuracy), model_store(spark, "outcome", root), "halftime")
+    return found
+
+
+def retrain_on_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the live matches' first halves with those of the training matches, and retrain if a feature drifted.
+
+    The new model learns from both and becomes the newest; otherwise the saved one stays.
+    """
+    shared_dir(spark)
+    t = Tables(spark, root)
+    trained = outcome_training_rows(spark, root).checkpoint()
+    live_halves = features.first_half_features(stream_archive_events(spark, root), t.sides)
+    new = live_halves.join(trained.select("match_id"), "match_id", "left_anti").checkpoint()
+    shifts = feature_shifts(trained, new, FEATURE_NAMES).checkpoint()
+    retrained = not shifts.where("drifted").isEmpty()
+    if retrained:
+        matches = trained.select("match_id", *FEATURE_NAMES).unionByName(new.select("match_id", *FEATURE_NAMES))
+        fit_outcome_model(spark, root, rows=outcome_model.training_rows(matches, catalogue.label_by_result(t.fixtures_latest)))
+    return shifts.withColumn("retrained", F.lit(retrained))
 
 
 def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
     """Adopt the archive into the live layout (partitioned by match), then run the live job over the topic."""
     run = run_dir(spark, "cumulative")
     checkpoint = f"{run}/checkpoint"
-    seed_archive(read_history(spark, table_path(root, "event_history")), f"{run}/archive")
+    history = read_history(spark, table_path(root, "event_history"))
+    seed_archive(history, f"{run}/archive")
+    seed_totals(history, f"{run}/totals")
     store = None
     if with_model:
         store = model_store(spark, "team", root)
@@ -130,6 +158,7 @@ def _cumulative_run(spark: SparkSession, root: str, with_model: bool) -> str:
     job = LiveJob(
         archive_path=f"{run}/archive",
         tag=ingest_tag(spark, checkpoint),
+        totals_path=f"{run}/totals",
         cumulative_sink=None if with_model else changelog_writer(f"{run}/result"),
         predictions_sink=changelog_writer(f"{run}/result") if with_model else None,
         model_store=store,

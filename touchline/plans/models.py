@@ -7,15 +7,14 @@ one store per model kind and data folder.
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.ml import outcome_model, team_model
-from touchline.ml.store import SavedModel, latest_model, save_model
+from touchline.ml import calibration, outcome_model, team_model
+from touchline.ml.store import SavedModel, latest_model, save_model, save_report
 from touchline.operators import catalogue, features, stats
 from touchline.plans.tables import Tables
 from touchline.schema import FEATURE_NAMES, OUTCOME_CLASSES
@@ -36,8 +35,6 @@ TEAM_RESULT_SCHEMA = T.StructType(
 #: Kind of the outcome model that scores latest-window features.
 LATEST_WINDOWS = "outcome-latest"
 
-log = logging.getLogger(__name__)
-
 
 def model_store(spark: SparkSession, kind: str, root: str) -> str:
     """The store of model `kind` trained on the tables under `root`."""
@@ -119,10 +116,10 @@ def outcome_training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_outcome_model(
-    spark: SparkSession, root: str, store: str | None = None
+    spark: SparkSession, root: str, rows: DataFrame | None = None
 ) -> tuple[SavedModel, PipelineModel, DataFrame]:
-    """Train on first halves and publish a new outcome bundle."""
-    return _fit_and_save(spark, outcome_training_rows(spark, root), store or model_store(spark, "outcome", root))
+    """Train on first halves, those of the archive unless `rows` are given, and publish a new outcome bundle."""
+    return _fit_and_save(spark, outcome_training_rows(spark, root) if rows is None else rows, model_store(spark, "outcome", root))
 
 
 def fit_latest_outcome_model(spark: SparkSession, root: str) -> tuple[SavedModel, PipelineModel, DataFrame]:
@@ -160,18 +157,33 @@ def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Each season's results as predicted from earlier matches alone; logs every season's accuracy."""
+    """Each season's results as predicted from earlier matches alone; every season's accuracy goes to the model's reports."""
     shared_dir(spark)
     t = Tables(spark, root)
     labels = catalogue.label_by_result(t.fixtures_latest).select("match_id", "label")
     dates = t.fixtures_latest.select("match_id", "season_id", "match_date")
     matches = features.first_half_features(t.history, t.sides).join(labels, "match_id").join(dates, "match_id")
     tested = outcome_model.backtest(matches.checkpoint()).checkpoint()
-    for row in outcome_model.season_accuracy(tested).orderBy("season_id").collect():
-        log.info("season %s: %s matches, accuracy %.3f, baseline %.3f", *row)
+    save_report(outcome_model.season_accuracy(tested), model_store(spark, "outcome", root), "backtest")
     return tested
 
 
+def calibrate_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The backtest's probabilities, corrected by how earlier seasons' predictions turned out.
+
+    Saves the correction learned from all seasons beside the outcome model, for matches to come, and reports the scores before and after.
+    """
+    dates = catalogue.fixtures_latest(Tables(spark, root).fixtures, ["match_date"])
+    tested = backtest_outcome_model(spark, root).join(dates, "match_id").checkpoint()
+    corrected = calibration.correct_seasons(tested).checkpoint()
+    save_report(calibration.scores(corrected), model_store(spark, "outcome", root), "calibration")
+    if not tested.isEmpty():
+        model, store = calibration.fit_correction(tested), model_store(spark, "outcome-correction", root)
+        save_model(spark, store, model, "IsotonicRegression", OUTCOME_CLASSES, calibration.RAW)
+    names = ("home_win", "draw", "away_win")
+    return corrected.select("match_id", "season_id", "label", *[f"raw_{n}" for n in names], *[f"p_{n}" for n in names])
+
+
 def load_outcome_bundle(spark: SparkSession, store: str) -> SavedModel:
     """The newest saved outcome bundle in `store`; scoring without one is an error."""
     saved = latest_model(spark, store)

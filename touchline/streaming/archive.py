@@ -27,6 +27,7 @@ from touchline.operators.stats import event_feed, match_team_stats, team_stats
 from touchline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from touchline.sources.feed import classify_messages, decode_events
 from touchline.sources.tables import read_history
+from touchline.streaming.totals import add_batch
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +137,9 @@ class LiveJob:
     4. every message is archived;
     5. matches_sink gets all events so far of the batch's matches, read back
        from the archive, and cumulative_sink gets their match-to-date statistics
-       (both with the read-only `base_history`);
+       (both with the read-only `base_history`). With `totals_path` the statistics
+       come from stored totals instead, which hold what `seed_totals` put there and
+       every batch since, so a batch costs the same however long its matches are;
     6. predictions_sink gets those statistics scored by the newest team model
        in `model_store`: nothing when none is saved, and a scoring error is
        logged while the stream goes on. The store is checked for a newer
@@ -146,6 +149,7 @@ class LiveJob:
     archive_path: str
     tag: str
     base_history: str | None = None
+    totals_path: str | None = None
     feed_sink: BatchSink | None = None
     quarantine_sink: BatchSink | None = None
     stats_sink: BatchSink | None = None
@@ -175,7 +179,10 @@ class LiveJob:
             if self.matches_sink:
                 self.matches_sink(matches_of(spark, self.archive_path, batch, self.base_history), epoch_id)
             if self.cumulative_sink or self.predictions_sink:
-                cumulative = match_team_stats(matches_of(spark, self.archive_path, batch, self.base_history))
+                if self.totals_path:
+                    cumulative = add_batch(batch, self.totals_path, f"{self.tag}-{epoch_id}")
+                else:
+                    cumulative = match_team_stats(matches_of(spark, self.archive_path, batch, self.base_history))
                 cumulative = cumulative.where(F.col("match_id").isNotNull()).persist()
                 try:
                     if self.cumulative_sink:
