@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import re
 import string
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words that a worker keeps before it starts afresh; about 50 MB.
+#: Words that a worker keeps; about 50 MB. Beyond, it forgets the newer half, as frequent words come early.
 MAX_WORDS = 250_000
 #: Texts whose new words are encoded together.
 TOGETHER = 200
@@ -63,6 +65,7 @@ class TokenIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.letters = self._for_letters()
         parts = map(self._encode, ("two", "words", ",", "here"))
         self.by_word = self._encode("Two wOrds,\n here") == b"".join(parts)
 
@@ -74,47 +77,59 @@ class TokenIds:
                 yield from (self._encode(text.decode()) for text in some)
                 continue
             if len(self.words) > MAX_WORDS:
-                self.words.clear()
+                self.words = dict(islice(self.words.items(), MAX_WORDS // 2))
             split = [words_of(text) for text in some]
-            found = [list(map(self.words.get, words)) for words in split]
-            late = [i for i, ids in enumerate(found) if None in ids]
-            if late:
-                self._learn({word for i in late for word, ids in zip(split[i], found[i]) if ids is None})
-            for i in late:
-                found[i] = map(self.words.__getitem__, split[i])
-            yield from map(b"".join, found)
+            if new := set().union(*split).difference(self.words):
+                self._learn(new)
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
+
+    def _for_letters(self) -> Tokenizer:
+        """A tokenizer for lower-case words of letters, which need neither rewriting nor a search for their ends."""
+        steps = self.tokenizer.pre_tokenizer
+        if not isinstance(steps, pre_tokenizers.Sequence) or not isinstance(steps[0], pre_tokenizers.Split):
+            return self.tokenizer
+        plain, (_, *rest) = Tokenizer(self.tokenizer.model), steps
+        plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), *rest])
+        return plain
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, new: set[bytes]) -> None:
-        plain, cut = [], {}
+        simple, other, cut = set(), set(), {}
+
+        def sort_out(word: bytes, text: str) -> None:
+            (simple if text == unicodedata.normalize("NFC", text).lower() else other).add(word)
+
         for word in new:
-            text = word.decode()
-            if text.isalpha():
-                plain.append(text)
+            if word.isalpha() and word.islower():  # ASCII letters
+                simple.add(word)
+            elif (text := word.decode()).isalpha():
+                sort_out(word, text)
+            else:
+                cut[word] = [part.encode() for part in pieces(text)]
+        for part in {part for found in cut.values() for part in found}.difference(self.words):
+            if (text := part.decode()).isalpha():
+                sort_out(part, text)
             else:
-                cut[word] = pieces(text)
-        parts = {part for found in cut.values() for part in found}
-        parts = {part for part in parts if part.encode() not in self.words}
-        letters = {part for part in parts if part.isalpha()}
-        self._learn_letters([*letters.union(plain)])
-        for part in parts - letters:
-            self.words[part.encode()] = self._encode(part)
+                self.words[part] = self._encode(text)
+        self._learn_letters([*simple], self.letters)
+        self._learn_letters([*other], self.tokenizer)
         for word, found in cut.items():
-            self.words[word] = b"".join([self.words[part.encode()] for part in found])
+            self.words[word] = b"".join([self.words[part] for part in found])
 
-    def _learn_letters(self, words: list[str]) -> None:
+    def _learn_letters(self, words: list[bytes], tokenizer: Tokenizer) -> None:
         """Encode words of letters alone in one call, and tell their ids apart."""
-        [encoded] = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        [encoded] = tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
         starts = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])[:-1]
         if len(starts) != len(words):  # a letter that the tokenizer takes apart
-            self.words.update((word.encode(), self._encode(word)) for word in words)
+            self.words.update((word, self._encode(word.decode())) for word in words)
             return
         data = ids.tobytes()
         bounds = [*(4 * starts).tolist(), len(data)]
-        self.words.update((word.encode(), data[a:b]) for word, a, b in zip(words, bounds, bounds[1:]))
+        self.words.update(zip(words, [data[a:b] for a, b in zip(bounds, bounds[1:])]))
 
 
 @lru_cache(maxsize=1)
