@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import xxhash
 
+from touchline.llm import simhash
 from touchline.llm.graph import components
 from touchline.llm.simhash import BITS, allocate, fingerprint, keep_one, near_duplicates, near_links
 
@@ -75,8 +76,18 @@ def test_copies_group_under_their_smallest_id(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_row_without_id_links_its_neighbours(spark, monkeypatch):
+    prints = [(1, 0b1111), (None, 0b11111111), (9, 0b111111111111), (None, 1 << 40)]
+    frame = spark.createDataFrame(prints, "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_, **__: frame)
+    found = {r.fingerprint: r.component_id for r in near_duplicates(frame).collect()}
+    assert found == {0b1111: 1, 0b11111111: 1, 0b111111111111: 1, 1 << 40: None}
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     first, second, third = (" ".join(f"{word}{i}" for i in range(100)) for word in ("red", "green", "blue"))
     rows = [(1, first), (2, first), (2, second), (4, third), (4, third), (None, third), (None, "no id"), (None, "no id")]
-    kept = keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    named = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'mine' AS _row")
+    assert {r._row for r in keep_one(named).collect()} == {"mine"}
+    kept = keep_one(named.drop("_row"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (2, second), (4, third), (None, "no id")], key=str)

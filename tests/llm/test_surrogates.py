@@ -38,6 +38,22 @@ def test_surrogates_keep_layout_kind_and_reference(spark):
     assert replace_personal_data(docs.limit(0), "key").count() == 0
 
 
+def test_numbers_without_country_code(spark):
+    texts = ["Ring (555) 010-1234 or 020 7946 0958.", "On 2020-01-02, 10 200 300, 0.5 100 200 and (12) items."]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("_new", F.lit(1)).withColumn("_text", F.lit("x"))
+    new = {r.text for r in replace_personal_data(docs, "key").collect()}
+    assert texts[1] in new
+    [ring] = new - {texts[1]}
+    a, b = re.fullmatch(r"Ring (\(\d{3}\) \d{3}-\d{4}) or (\d{3} \d{4} \d{4})\.", ring).groups()
+    assert a != "(555) 010-1234" and b != "020 7946 0958"
+
+
+def test_long_unbroken_text(spark):
+    docs = spark.createDataFrame([(1, "x" * 1_000_000), (2, "1" * 1_000_000)], "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    assert new == {1: "x" * 1_000_000, 2: "1" * 1_000_000}
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     # Single family names of three syllables, and of 1,000 numbers of four digits, run into each other.
     names = spark.range(900).select(F.lit("latin male").alias("kind"), F.concat(F.lit("N"), "id").alias("normal"))

@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from touchline.llm.text import LOWER_ASCII, utf8
+from touchline.llm.text import LOWER_ASCII, free_name, utf8
 from touchline.session import shared_dir
 
 #: Lower-cases A-Z and turns everything that isn't part of a word into a space.
@@ -215,12 +215,14 @@ def match_items(
             docs = docs.withColumn(out, found)
             continue
         shared_dir(spark)
-        docs = docs.checkpoint().withColumn("_more", found)  # so that one block at a time is in the workers' memory
-        old, new = F.col(out), F.col("_more")
-        docs = docs.withColumn("_merged", _merged(F.col(text).cast("string"), F.concat(old["spans"], new["spans"])))
+        more = free_name("_more", docs)
+        docs = docs.checkpoint().withColumn(more, found)  # so that one block at a time is in the workers' memory
+        old, new, merged = F.col(out), F.col(more), free_name("_merged", docs)
+        docs = docs.withColumn(merged, _merged(F.col(text).cast("string"), F.concat(old["spans"], new["spans"])))
         both = F.array_sort(F.array_union(old["items"], new["items"]))
-        merged = F.struct(old["n_words"].alias("n_words"), F.col("_merged.n_hit"), both.alias("items"), F.col("_merged.spans"))
-        docs = docs.withColumn(out, merged).drop("_more", "_merged")
+        spans = F.col(merged)
+        whole = F.struct(old["n_words"].alias("n_words"), spans["n_hit"].alias("n_hit"), both.alias("items"), spans["spans"].alias("spans"))
+        docs = docs.withColumn(out, whole).drop(more, merged)
     return docs
 
 
@@ -246,7 +248,9 @@ def decontaminate(
     cut out. A document of which more than the share `max_coverage` of words is
     hit goes altogether. Documents without a hit stay unchanged.
     """
-    found = match_items(docs, items, text=text, out="_matches", window=window)
-    found = found.where(F.col("_matches.n_hit") <= max_coverage * F.col("_matches.n_words"))
-    cut = F.when(F.col("_matches.n_hit") > 0, _cut(F.col(text).cast("string"), F.col("_matches.spans"))).otherwise(F.col(text))
+    out = free_name("_matches", docs)
+    found = match_items(docs, items, text=text, out=out, window=window)
+    matches = F.col(out)
+    found = found.where(matches["n_hit"] <= max_coverage * matches["n_words"])
+    cut = F.when(matches["n_hit"] > 0, _cut(F.col(text).cast("string"), matches["spans"])).otherwise(F.col(text))
     return found.withColumn(text, cut).select(*docs.columns)

@@ -105,8 +105,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", t
         yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
 
     # The chosen ids are bounded by max_rows, so they can go to every executor.
-    rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"])
-    rows = rows.select(F.col("_id").alias("id"), F.col("_label").alias("label"), features(F.col(text).cast("string")).alias("features"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), "_id")
+    rows = rows.select(F.col("_id").alias("id"), F.col("_label").alias("label"), features("text").alias("features"))
     found = rows.repartition(1).mapInArrow(fit, "weights binary, bias double").collect()
     if not found:
         return QualityModel(np.zeros(FEATURES), 0.0)

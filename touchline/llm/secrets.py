@@ -42,10 +42,27 @@ ENCODINGS = (
 SAME_TWO, SAME_THREE, CHANGE = 0.07, 0.0058, 0.1
 #: Deviations from random data, in standard deviations, that a test lets pass.
 TOLERANCE = 3.0
+#: Matches of a text that are handled together.
+CHUNK = 256
 #: -10 log10(p) is kept as a whole number up to this one.
 MAX_LEVEL = 300
 
 
+def _match_row(gap: Column, match: Column) -> Column:
+    """The length of the text before a match, the match, and the length that counts; the last row has no match."""
+    return F.struct(F.length(gap).alias("gap"), match["whole"].alias("value"), F.length(match["measured"]).alias("measured"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK items, the last one shorter."""
+    return _let(items, lambda all_: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(CHUNK)), lambda at: F.slice(all_, at, CHUNK)))
+
+
 def _matches(text: Column, pattern: str, group: int, least: int, signs: Iterable[str] = ()) -> Column:
     """(start, end, value) of the leftmost non-overlapping matches whose `group` has `least` characters.
 
@@ -54,17 +71,24 @@ def _matches(text: Column, pattern: str, group: int, least: int, signs: Iterable
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     measured = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    rows = F.arrays_zip(between.alias("gap"), whole.alias("whole"), measured.alias("measured"))
+    lengths = F.zip_with(between, F.arrays_zip(whole.alias("whole"), measured.alias("measured")), _match_row)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(done: Column, row: Column) -> Column:
-        start = done["at"] + F.length(row["gap"])
-        end = start + F.length(row["whole"])
-        found = F.array(F.struct(start.alias("start"), end.alias("end"), row["whole"].alias("value")))
-        kept = F.when(F.length(row["measured"]) >= least, F.concat(done["found"], found)).otherwise(done["found"])
-        return F.struct(F.coalesce(end, done["at"]).alias("at"), kept.alias("found"))
-
-    spans = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
+        start = done["at"] + row["gap"]
+        end = start + F.length(row["value"])
+        found = F.array(F.struct(start.alias("start"), end.alias("end"), row["value"].alias("value")))
+        kept = F.when(row["measured"] >= least, F.concat(done["found"], found)).otherwise(done["found"])
+        return F.struct(F.coalesce(end, start).alias("at"), kept.alias("found"))
+
+    def placed(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"])))
+        moved = lambda by: lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value"))
+        return F.flatten(F.zip_with(parts, F.slice(starts, 1, F.size(parts)), lambda part, by: F.transform(part["found"], moved(by))))
+
+    # Each chunk is measured from its own start, then moved to its place: appending to one long list would copy it every time.
+    parts = F.transform(_chunks(lengths), lambda chunk: F.aggregate(chunk, F.struct(F.lit(0).alias("at"), none.alias("found")), step))
+    spans = _let(parts, placed)
     hints = [F.contains(text, F.lit(sign)) for sign in signs]
     likely = reduce(Column.__or__, hints) & text.rlike(pattern) if hints else text.rlike(pattern)
     return F.when(likely, spans).otherwise(none)
@@ -76,11 +100,6 @@ def _log_tail(z: Column) -> Column:
     return F.when(z > 0, F.least(F.floor(10 * exponent / 2.302585), F.lit(MAX_LEVEL))).otherwise(0).cast("int")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def randomness(token: Column) -> Column:
     """How unlike ordinary words a random-looking string is, as -10 log10(p); 0 if a test finds it not random."""
     n = F.length(token).cast("double")
@@ -168,7 +187,17 @@ def secret_spans(text: Column, levels: dict[int, int]) -> Column:
         return free & (randomness(m["value"]) >= level)
 
     as_random = _as_kind(len(KNOWN_FORMS), "random")
-    more = lambda others: F.transform(F.filter(_matches(text, OTHER, 0, 20), lambda m: is_random(m, others)), as_random)
+
+    def random_ones(chunk: Column, others: Column) -> Column:
+        """Those of a chunk of matches; only the known forms around it are compared with each."""
+        start, end = F.get(chunk, 0)["start"], F.element_at(chunk, -1)["end"]
+        near = F.filter(others, lambda o: (o["start"] < end) & (start < o["end"]))
+        return _let(near, lambda some: F.transform(F.filter(chunk, lambda m: is_random(m, some)), as_random))
+
+    def more(others: Column) -> Column:
+        some = F.filter(_chunks(_matches(text, OTHER, 0, 20)), lambda chunk: F.size(chunk) > 0)
+        return F.flatten(F.transform(some, lambda chunk: random_ones(chunk, others)))
+
     return _let(known, lambda others: F.array_sort(F.concat(others, more(others))))
 
 

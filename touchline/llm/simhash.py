@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from touchline.llm.graph import components
-from touchline.llm.text import LOWER_ASCII, utf8
+from touchline.llm.text import LOWER_ASCII, free_name, utf8
 from touchline.session import run_dir, shared_dir
 
 BITS = 64
@@ -212,16 +212,17 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most `distance` bits.
     component_id is the smallest id that links lead to, the document's own
-    included. Ids are whole numbers; a row without id keeps its fingerprint and
-    takes the component of rows that share or neighbour it, or null if there is
-    none. Empty texts have fingerprint 0 and link like any other. Repeated rows
+    included. Ids are whole numbers; a row without id links others like any row and
+    takes their component, or null if none of them has an id. Empty texts have fingerprint 0 and link like any other. Repeated rows
     come back each; an empty table gives no rows. Other columns are left out.
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col=id_col, text=text, shingle=shingle).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-    found = components(near_links(nodes.where("node IS NOT NULL"), distance))
-    named = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("first")).withColumn("node", F.col("fingerprint"))
+    found = components(near_links(nodes, distance))
+    nodes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = nodes.select("fingerprint", "component").join(named, "component")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -234,10 +235,11 @@ def keep_one(docs: DataFrame, **settings: object) -> DataFrame:
     """
     id_col = settings.get("id_col", "doc_id")
     # Row numbers can change when a table is computed again, so they are written before the search.
-    path = run_dir(docs.sparkSession, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    path, row = run_dir(docs.sparkSession, "rows"), free_name("_row", docs)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
-    found = near_duplicates(rows, **{**settings, "id_col": "_row"}).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("_id").isNull(), "_id", "_row")
-    first = found.join(rows.select("_row", F.col(id_col).alias("_id")), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    found = near_duplicates(rows, **{**settings, "id_col": row}).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    ids = rows.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
+    first = found.join(ids, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)

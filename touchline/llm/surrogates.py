@@ -17,18 +17,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.text import free_name
 from touchline.session import shared_dir
 
 DIGITS = "0123456789"
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
-EMAIL = r"[\p{L}0-9._%+-]+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
+EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+#: Numbers without a country code, such as (555) 010-1234 or 020 7946 0958.
+NATIONAL = r"(?<![\d.+-])(?:\(0?\d{2,4}\)\x20?|0\d{2,4}[ -])\d{3,4}[ -]\d{3,4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 #: Titles that tell the gender of the name after them.
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|господин", "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"
 NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?\x20\p{{Lu}}\p{{L}}+(?:\x20\p{{Lu}}\p{{L}}+)?"
-ANY = "|".join((EMAIL, PHONE, CARD, IP, NAME))
+ANY = "|".join((EMAIL, PHONE, CARD, IP, NATIONAL, NAME))
 #: Given names by script and gender, and syllables of family names by script.
 GIVEN = {
     "latin male": ("Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Leo", "Martin", "Oscar", "Paul"),
@@ -46,7 +49,7 @@ def _kind(mention: Column) -> Column:
     female = mention.rlike(rf"^(?:{FEMALE})\.?\x20")
     title = F.when(female, "female").when(mention.rlike(rf"^(?:{MALE})\.?\x20"), "male")
     name = F.concat_ws(" ", F.when(mention.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin"), title)
-    return F.when(mention.contains("@"), "email").when(title.isNotNull(), name).when(mention.startswith("+"), "phone").when(mention.rlike(f"^{IP}$"), "ip").otherwise("card")
+    return F.when(mention.contains("@"), "email").when(title.isNotNull(), name).when(mention.startswith("+") | mention.rlike(f"^{NATIONAL}$"), "phone").when(mention.rlike(f"^{IP}$"), "ip").otherwise("card")
 
 
 def _normal(kind: Column, mention: Column) -> Column:
@@ -129,23 +132,24 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     """Replace all personal data in the texts by surrogates; the columns stay as they are.
 
     Texts without any, null and empty ones stay unchanged, rows without id
     and repeated rows are treated like all others, and an empty table gives no
     rows. The same key gives the same surrogates for the same corpus.
     """
-    value = F.col(text).cast("string")
-    found = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))).alias("mention"))
+    value, own, new_name = F.col(text).cast("string"), free_name("_text", docs), free_name("_new", docs)
+    digest = F.md5(value.cast("binary"))
+    found = docs.select(digest.alias(own), F.explode(F.array_distinct(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))).alias("mention"))
     found = found.withColumn("kind", _kind(F.col("mention")))
     shared_dir(docs.sparkSession)
     found = found.withColumn("normal", _normal(F.col("kind"), F.col("mention"))).distinct().checkpoint()
     named = found.join(assign_surrogates(found, key), ["kind", "normal"])
     entry = F.struct("mention", _written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new"))
-    by_doc = named.select("_id", entry.alias("entry")).groupBy("_id").agg(F.map_from_entries(F.collect_list("entry")).alias("_new"))
-    joined = docs.join(by_doc, docs[id_col].eqNullSafe(by_doc["_id"]), "left")
+    by_text = named.select(own, entry.alias("entry")).groupBy(own).agg(F.map_from_entries(F.collect_list("entry")).alias(new_name))
+    joined = docs.withColumn(own, digest).join(by_text, own, "left")
     between = F.split(value, ANY, -1)
-    new = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda m: F.try_element_at(F.col("_new"), m))
+    new = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda m: F.try_element_at(F.col(new_name), m))
     rebuilt = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return joined.withColumn(text, F.when(F.col("_new").isNotNull(), rebuilt).otherwise(F.col(text))).select(*docs.columns)
+    return joined.withColumn(text, F.when(F.col(new_name).isNotNull(), rebuilt).otherwise(F.col(text))).select(*docs.columns)

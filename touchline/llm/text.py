@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Maps the UTF-8 bytes of a text to itself with A-Z in lower case; other letters stay.
 LOWER_ASCII = bytes(range(256)).lower()
 
 
+def free_name(name: str, frame: DataFrame) -> str:
+    """`name`, or a longer one if the frame already has such a column."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
