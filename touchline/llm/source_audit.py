@@ -220,7 +220,7 @@ def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200)
     unused = groups.where("total IS NOT NULL").groupBy("lang").agg(unused.alias("unused"))
     languages = languages.select("lang", (F.col("lang_total") + F.col("terms")).alias("lang_total")).join(unused, "lang")
     # A language may hold most terms, so its row is repeated and its terms are dealt out among the copies.
-    languages = languages.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long"))
+    languages = languages.withColumn("part", F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")))
     shares = counts.join(groups, ["lang", "source"]).select("lang", "ordinal", "n", F.struct("number", _share("n", "total").alias("p")).alias("share"))
     terms = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.collect_list("share").alias("used"))
     terms = terms.withColumn("part", F.col("ordinal") % SPREAD).join(languages, ["lang", "part"])
