@@ -59,8 +59,26 @@ def pipeline(names: list[str] = FEATURE_NAMES, balanced: bool = True, seed: int
     return Pipeline(stages=[assembler, scaler, forest])
 
 
-def train(rows: DataFrame, balanced: bool = True, seed: int = 42) -> PipelineModel:
-    return pipeline(balanced=balanced, seed=seed).fit(rows)
+def train(rows: DataFrame, balanced: bool = True, seed: int = 42, names: list[str] = FEATURE_NAMES) -> PipelineModel:
+    return pipeline(names, balanced=balanced, seed=seed).fit(rows)
+
+
+def holdout_accuracy(matches: DataFrame, names: list[str], share: float = 0.8) -> DataFrame:
+    """Accuracy on the latest matches of a model fitted on the earlier `share`, beside their most common label.
+
+    `matches` has the features, label and match_date. One row; no row if all matches fall on one day.
+    """
+    # The middle of the split decides little, so an approximate quantile of the dates serves.
+    cut = matches.agg(F.percentile_approx(F.unix_date("match_date"), share)).first()[0]
+    earlier, later = matches.where(F.unix_date("match_date") < cut), matches.where(F.unix_date("match_date") >= cut)
+    common = earlier.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    if common is None:
+        return matches.sparkSession.createDataFrame([], "matches bigint, accuracy double, baseline_accuracy double")
+    model = train(training_rows(earlier.drop("label"), earlier), balanced=False, names=names)
+    right = lambda guess: F.avg((guess == F.col("label")).cast("double"))
+    return predict(model, later, keys=("match_id", "label")).agg(
+        F.count("match_id").alias("matches"), right(F.col("prediction")).alias("accuracy"), right(F.lit(common.label)).alias("baseline_accuracy")
+    )
 
 
 def feature_order(model: PipelineModel) -> list[str]:

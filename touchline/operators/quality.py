@@ -163,6 +163,15 @@ def _nfc_trimmed(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s.strip()))
 
 
+def with_clean_names(rows: DataFrame, column: str) -> DataFrame:
+    """Rows with the names in `column` trimmed and in one Unicode form; rows without a name go.
+
+    The Python helper sees each different spelling once.
+    """
+    names = rows.select(column).distinct().withColumn("_clean", _nfc_trimmed(column))
+    return rows.join(names, column).withColumn(column, F.col("_clean")).drop("_clean")
+
+
 def match_completeness(events: DataFrame, fixtures_latest: DataFrame) -> DataFrame:
     """Per match: numbers missing from its event index, and whether its goals agree with the listed score.
 

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from touchline.ml import calibration, outcome_model, team_model
 from touchline.ml.store import SavedModel, latest_model, save_model, save_report
 from touchline.operators import catalogue, features, stats
+from touchline.operators.form import FORM_FEATURES, form_features
+from touchline.plans.reports import prematch_form
 from touchline.plans.tables import Tables
 from touchline.schema import FEATURE_NAMES, OUTCOME_CLASSES
 from touchline.session import shared_dir
@@ -34,6 +36,8 @@ TEAM_RESULT_SCHEMA = T.StructType(
 
 #: Kind of the outcome model that scores latest-window features.
 LATEST_WINDOWS = "outcome-latest"
+#: Kind of the outcome model that forecasts matches from both sides' form.
+FORM = "outcome-form"
 
 
 def model_store(spark: SparkSession, kind: str, root: str) -> str:
@@ -184,6 +188,30 @@ def calibrate_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return corrected.select("match_id", "season_id", "label", *[f"raw_{n}" for n in names], *[f"p_{n}" for n in names])
 
 
+def forecast_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every match without a result from both sides' form before the match day.
+
+    The model is fitted on all matches with a result and saved as a bundle of its
+    own. Classes aren't weighted, so that on average the probabilities equal the
+    classes' shares. A trial fit on the earlier matches is tested on the later
+    ones, and its accuracy goes to the model's reports.
+    """
+    shared_dir(spark)
+    listed = Tables(spark, root).fixtures_latest
+    labels = catalogue.label_by_result(listed).select("match_id", "label")
+    form = form_features(prematch_form(spark, root)).checkpoint()
+    played = form.join(labels, "match_id").join(listed.select("match_id", "match_date"), "match_id").checkpoint()
+    if played.isEmpty():
+        raise ValueError("no match with a result to learn from")
+    store = model_store(spark, FORM, root)
+    save_report(outcome_model.holdout_accuracy(played, FORM_FEATURES), store, "holdout")
+    model = outcome_model.train(outcome_model.training_rows(form, labels), balanced=False, names=FORM_FEATURES)
+    save_model(spark, store, model, outcome_model.OUTCOME_MODEL_TYPE, OUTCOME_CLASSES, outcome_model.feature_order(model))
+    ahead = listed.select("match_id", "home_team", "away_team").join(labels, "match_id", "left_anti").join(form, "match_id")
+    forecast = outcome_model.predict(model, ahead, keys=("match_id", "home_team", "away_team"))
+    return forecast.select("match_id", "home_team", "away_team", "prediction", "p_home_win", "p_draw", "p_away_win")
+
+
 def load_outcome_bundle(spark: SparkSession, store: str) -> SavedModel:
     """The newest saved outcome bundle in `store`; scoring without one is an error."""
     saved = latest_model(spark, store)

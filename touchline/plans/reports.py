@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import alerts, catalogue, features, stats, windows
+from touchline.operators import alerts, catalogue, features, form, play, stats, windows
 from touchline.plans.tables import Tables
 from touchline.sources import provider
 
@@ -203,3 +203,25 @@ def player_match_load(spark: SparkSession, root: str) -> DataFrame:
 def possession_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every possession with its passes, shots and length on the match clock."""
     return stats.possession_sequences(Tables(spark, root).history)
+
+
+# --- form and play ---------------------------------------------------------
+
+
+def prematch_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's results and xG in its last five matches, as known before the match day."""
+    t = Tables(spark, root)
+    latest = catalogue.fixtures_latest(t.fixtures, ["match_date", "home_team", "away_team"])
+    return form.prematch_form(t.fixtures, latest, t.history)
+
+
+def expected_points_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each season's table with the points that the teams' chances deserved."""
+    t = Tables(spark, root)
+    return play.expected_points_table(t.history, t.fixtures_latest)
+
+
+def game_state_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How each team plays when leading, level or trailing."""
+    t = Tables(spark, root)
+    return play.game_state_stats(t.history, t.sides)

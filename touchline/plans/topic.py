@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from touchline.operators import quality, stats
+from touchline.operators import form, play, quality, stats
 from touchline.plans.tables import Tables
-from touchline.schema import ARCHIVE_COLUMNS
+from touchline.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from touchline.session import run_dir, shared_dir
 from touchline.sinks import exports, publishing
 from touchline.sources import provider
-from touchline.sources.feed import classify_messages
+from touchline.sources.feed import classify_messages, decoded_struct
 
 
 def decode_events(spark: SparkSession, root: str) -> DataFrame:
@@ -72,6 +73,21 @@ def audit_match_completeness(spark: SparkSession, root: str) -> DataFrame:
     return quality.match_completeness(t.history.select(columns).unionByName(t.decoded_feed.select(columns)), t.fixtures_latest)
 
 
+def kickoffs_when_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's kick-off as it was listed when the message was delivered, beside the current one."""
+    t = Tables(spark, root)
+    return form.kickoffs_when_delivered(t.decoded_feed, t.fixtures)
+
+
+def pass_network(spark: SparkSession, root: str) -> DataFrame:
+    """Completed passes between the players of each team and match, in the provider's frames and the topic."""
+    t = Tables(spark, root)
+    columns = ["match_id", "id", "index", "team", "player", "type", "pass_outcome", "related_events"]
+    schema = T.StructType([*ARCHIVE_SCHEMA.fields, T.StructField("related_events", T.ArrayType(T.StringType()))])
+    delivered = t.feed.select(decoded_struct(schema=schema).alias("event")).select("event.*")
+    return play.pass_network(t.provider_events.select(columns).unionByName(delivered.select(columns)))
+
+
 def history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The archive compacted to one row per (match_id, id)."""
     return quality.history_dedup(Tables(spark, root).history)

@@ -30,9 +30,9 @@ def message_text(value: str | Column = "value") -> Column:
     return col.cast("string")
 
 
-def decoded_struct(value: str | Column = "value") -> Column:
-    """The message parsed into the 22 archive fields, as one struct column."""
-    return F.from_json(message_text(value), ARCHIVE_SCHEMA)
+def decoded_struct(value: str | Column = "value", schema: T.StructType = ARCHIVE_SCHEMA) -> Column:
+    """The message parsed into the 22 archive fields, or those of `schema`, as one struct column."""
+    return F.from_json(message_text(value), schema)
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
