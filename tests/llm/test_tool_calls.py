@@ -1,6 +1,7 @@
 import json
+import random
 
-from touchline.llm.tool_calls import link_tool_calls, problem
+from touchline.llm.tool_calls import link_tool_calls, order_calls, problem
 
 # All calls, tools and results here are made up for the tests.
 CALLS = "conv_id long, call_id string, turn long, name string, arguments string, needs array<string>"
@@ -39,3 +40,29 @@ def test_schema_rules():
     assert problem({"a": [1, 3]}, schema) == "$.a[1]: not a listed value"
     assert problem({"b": 1}, schema) == "$.b: unknown"
     assert problem({"n": 4}, schema) == "$.n: out of range" and problem({"n": True}, schema) == "$.n: not number or null"
+
+
+def test_both_ways_to_order_equal_a_search_by_hand(spark):
+    rng = random.Random(3)
+    calls = []
+    for conv in range(40):
+        n = rng.randint(1, 12)
+        for i in range(n):
+            # Mostly earlier ids, so that some conversations have circles and some don't.
+            wanted = [f"c{rng.randrange(n) if rng.random() < 0.1 else rng.randrange(i + 1) - 1}" for _ in range(rng.randint(0, 3))]
+            calls.append((conv, f"c{i}", rng.choice([None, 1, 2, 3, 9]), "add", "{}", rng.choice([None, wanted, wanted])))
+    turn = {(c[0], c[1]): c[2] or 0 for c in calls}
+    needs = {(c[0], c[1]): {(c[0], n) for n in c[5] or []} & turn.keys() for c in calls}
+
+    def place(call, path=()):
+        if call in path:
+            return None
+        before = [place(n, (*path, call)) for n in needs[call]]
+        return None if None in before else max([(turn[call], 0), *[(t, step + 1) for t, step in before]])
+
+    expected = {call: place(call) or (None, None) for call in turn}
+    frame = spark.createDataFrame(calls, CALLS)
+    for most in (50_000, 6, 0):
+        found = order_calls(frame, most_in_task=most).collect()
+        assert len(found) == len(calls) and {(r.conv_id, r.call_id): (r.turn, r.step) for r in found} == expected
+    assert (None, None) in expected.values() and len(set(expected.values())) > 8
