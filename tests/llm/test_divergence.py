@@ -40,9 +40,12 @@ def test_texts_unlike_their_language_go(spark):
     prose = lambda: " ".join(rng.choice(common) if rng.random() < 0.4 else word() for _ in range(120)) + "."
     odd = [" ".join(word() for _ in range(120)), " ".join(word().upper() for _ in range(120)), " ".join("$$" + word() + "##%" for _ in range(120))]
     texts = [prose() for _ in range(60)] + odd + [" ".join(word() for _ in range(15))]
-    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    italian = ["di", "e", "il", "la", "che", "in"]
+    rare = [odd[0], " ".join(rng.choice(italian) if rng.random() < 0.4 else word() for _ in range(120)) + "."]
+    rows = [(i, t, "en") for i, t in enumerate(texts)] + [(64 + i, t, "it") for i, t in enumerate(rare)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in judge(docs).where("kept").collect()}
-    assert kept == {*range(60), 63}
+    assert kept == {*range(60), 63, 65}
     assert judge(docs.limit(0)).count() == 0
 
 

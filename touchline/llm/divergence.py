@@ -11,7 +11,7 @@ Everything runs as built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.session import shared_dir
@@ -21,16 +21,25 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 #: The most common words of some languages.
 COMMON_WORDS = {
+    "da": ("og", "i", "at", "det", "er", "en", "til", "af", "på", "for", "med", "der"),
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf"),
     "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "with"),
     "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un"),
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est"),
+    "it": ("di", "e", "il", "la", "che", "in", "a", "per", "un", "del", "è", "una"),
+    "nl": ("de", "van", "het", "een", "en", "in", "is", "dat", "op", "te", "met", "voor"),
+    "pl": ("w", "i", "na", "z", "się", "do", "nie", "to", "jest", "że", "o", "a"),
+    "pt": ("de", "a", "o", "que", "e", "do", "da", "em", "um", "para", "com", "não"),
+    "ru": ("и", "в", "не", "на", "что", "с", "он", "как", "по", "это", "а", "из"),
+    "sv": ("och", "i", "att", "det", "som", "en", "på", "är", "av", "för", "med", "till"),
 }
 #: Character classes by the pattern that they match; spaces and the rest come last.
 CLASSES = (r"\p{Lu}", r"\p{Ll}", r"\p{N}", r".,;:!?'\"()\-")
 #: The largest distances that texts may have, and the least characters and words for a comparison.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.25, 0.265
 MIN_CHARS, MIN_WORDS = 200, 60
+#: Fewer sound texts would judge themselves, so such a language is compared with the share of common words in all languages.
+MIN_TEXTS = 20
 
 
 def _without(text: Column, pattern: str) -> Column:
@@ -118,7 +127,8 @@ def judge(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", lang:
     too short or there is no reference) and kept.
 
     A language's reference is the mean over all its texts that don't fail and
-    are long enough. Null and empty texts fail. Repeated rows come back each,
+    are long enough. A language with few such texts takes the mean share of
+    common words over all languages instead of a histogram of its own words. Null and empty texts fail. Repeated rows come back each,
     and an empty table gives no rows. Other columns are left out.
     """
     shared_dir(docs.sparkSession)
@@ -126,9 +136,17 @@ def judge(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", lang:
     profile = text_profile(docs, id_col=id_col, text=text, lang=lang).withColumn("base_failed", failed).checkpoint()
     sound = profile.where(~F.col("base_failed") & (F.col("n_chars") >= MIN_CHARS) & (F.col("n_words") >= MIN_WORDS))
     sizes = len(CLASSES) + 2, max(map(len, COMMON_WORDS.values())) + 1
-    means = sound.groupBy("lang").agg(_mean("classes", sizes[0]).alias("usual_classes"), _mean("common", sizes[1]).alias("usual_common"))
+    means = sound.groupBy("lang").agg(
+        F.count("common").alias("texts"), _mean("classes", sizes[0]).alias("usual_classes"), _mean("common", sizes[1]).alias("own_common")
+    )
+    everywhere = Window.partitionBy()
+    other_words = F.sum(F.element_at("own_common", -1) * F.col("texts")).over(everywhere) / F.nullif(F.sum("texts").over(everywhere), F.lit(0))
+    means = means.withColumn("other_words", other_words)
     class_distance = F.when(F.col("n_chars") >= MIN_CHARS, js_distance(F.col("classes"), F.col("usual_classes")))
-    word_distance = F.when(F.col("n_words") >= MIN_WORDS, js_distance(F.col("common"), F.col("usual_common")))
+    two = lambda rest: F.array(1 - rest, rest)
+    in_general = js_distance(two(F.element_at("common", -1)), two(F.col("other_words")))
+    from_usual = F.when(F.col("texts") >= MIN_TEXTS, js_distance(F.col("common"), F.col("own_common"))).otherwise(in_general)
+    word_distance = F.when(F.col("n_words") >= MIN_WORDS, from_usual)
     found = profile.join(means, "lang", "left").withColumns({"class_distance": class_distance, "word_distance": word_distance})
     near = lambda name, most: F.coalesce(F.col(name) <= most, F.lit(True))
     kept = ~F.col("base_failed") & near("class_distance", MAX_CLASS_DISTANCE) & near("word_distance", MAX_WORD_DISTANCE)
