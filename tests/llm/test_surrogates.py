@@ -48,6 +48,17 @@ def test_numbers_without_country_code(spark):
     assert a != "(555) 010-1234" and b != "020 7946 0958"
 
 
+def test_names_belong_together(spark):
+    texts = ["Mr John Smith came. Later John Smith and Smithson left; Mr Smith, MR. Mr SMITH.", "Mrs Ann Smith met Mr Brown.", "John and Smith, without a title."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
+    given, family = re.fullmatch(r"Mr (\w+) (\w+) came\. Later \1 \2 and Smithson left; Mr \2, MR\. Mr [A-Z]+\.", new[0]).groups()
+    assert given in surrogates.GIVEN["latin male"] and family != "Smith" and new[0].endswith(f"Mr {family.upper()}.")
+    wife, same, other = re.fullmatch(r"Mrs (\w+) (\w+) met Mr (\w+)\.", new[1]).groups()
+    assert wife in surrogates.GIVEN["latin female"] and same == family != other
+    assert new[2] == texts[2]
+
+
 def test_long_unbroken_text(spark):
     docs = spark.createDataFrame([(1, "x" * 1_000_000), (2, "1" * 1_000_000)], "doc_id long, text string")
     new = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}

@@ -31,6 +31,7 @@ IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 #: Titles that tell the gender of the name after them.
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|господин", "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"
 NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.?\x20\p{{Lu}}\p{{L}}+(?:\x20\p{{Lu}}\p{{L}}+)?"
+TITLE = r"^\p{L}+\.?\x20"
 ANY = "|".join((EMAIL, PHONE, CARD, IP, NATIONAL, NAME))
 #: Given names by script and gender, and syllables of family names by script.
 GIVEN = {
@@ -54,8 +55,21 @@ def _kind(mention: Column) -> Column:
 
 def _normal(kind: Column, mention: Column) -> Column:
     """What all ways to write an entity have in common."""
-    plain = F.regexp_replace(mention, r"^\p{L}+\.?\x20", "")
-    return F.when(kind == "email", F.lower(mention)).when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D+", "")).when(kind == "ip", mention).otherwise(plain)
+    return F.when(kind == "email", F.lower(mention)).when(kind.isin("phone", "card"), F.regexp_replace(mention, r"\D+", "")).otherwise(mention)
+
+
+def _parts(mention: Column) -> Column:
+    """The entities in a mention: given and family name each count as one, so that relatives and short forms keep their name."""
+    kind = _kind(mention)
+    words = F.split(F.regexp_replace(mention, TITLE, ""), " ")
+    family = F.concat(F.substring_index(kind, " ", 1), F.lit(" family"))
+
+    def name(word: Column, i: Column) -> Column:
+        part_kind = F.when(i + 1 == F.size(words), family).otherwise(kind)
+        return F.struct(word.alias("written"), part_kind.alias("kind"), F.initcap(F.lower(word)).alias("normal"))
+
+    other = F.struct(mention.alias("written"), kind.alias("kind"), _normal(kind, mention).alias("normal"))
+    return F.when(kind.isin(*GIVEN), F.transform(words, name)).otherwise(F.array(other))
 
 
 def _byte(digest: Column, i: Column | int) -> Column:
@@ -86,11 +100,14 @@ def _surrogate(kind: Column, normal: Column, key: str, attempt: int) -> Column:
         email = F.concat(*[_pick(LATIN, _byte(digest, 63 - i)) for i in range(more)], email)
         number = F.concat(number, *[_pick(DIGITS, _byte(digest, 63 - i)) for i in range(more)])
         ip = F.concat_ws(".", *[_byte(digest, i) for i in range(4)])
-        names = None
-        for group, given in GIVEN.items():
-            family = F.concat(*[_pick(SYLLABLES[group.split()[0]], _byte(digest, i + 1)) for i in range(3 + attempt)])
-            full = F.when(normal.contains(" "), F.concat(_pick(given, _byte(digest, 0)), F.lit(" "), F.initcap(family))).otherwise(F.initcap(family))
-            names = F.when(kind == group, full) if names is None else names.when(kind == group, full)
+        names = F.lit(None).cast("string")
+        for script, syllables in SYLLABLES.items():
+            drawn_syllables = lambda n: F.concat(F.lit(""), *[_pick(syllables, _byte(digest, i + 1)) for i in range(n)])
+            names = F.when(kind == f"{script} family", F.initcap(drawn_syllables(3 + attempt))).otherwise(names)
+            for group in (f"{script} male", f"{script} female"):
+                # There are few given names, so later attempts lengthen them.
+                given = F.concat(_pick(GIVEN[group], _byte(digest, 0)), drawn_syllables(attempt + 1 if attempt else 0))
+                names = F.when(kind == group, given).otherwise(names)
         return F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "ip", ip).otherwise(names)
 
     return F.transform(F.array(F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(attempt)), kind, normal), 512)), from_digest)[0]
@@ -111,8 +128,8 @@ def _written_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     digits = F.length(F.regexp_replace(mention, r"\D+", ""))
     number = F.concat(F.array_join(F.transform(chars, digit), ""), F.substring(surrogate, digits + 1, F.length(surrogate)))
     email = F.array_join(F.transform(F.split(surrogate, ""), cased), "")
-    title = F.regexp_extract(mention, r"^\p{L}+\.?\x20", 0)
-    return F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "ip", surrogate).otherwise(F.concat(title, surrogate))
+    name = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "ip", surrogate).otherwise(name)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -135,6 +152,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text") -> DataFrame:
     """Replace all personal data in the texts by surrogates; the columns stay as they are.
 
+    A name that follows a title somewhere in a text is replaced wherever the text
+    has it. Given and family names have surrogates of their own, so 'Mr John
+    Smith', 'Mr Smith' and 'John' still belong together.
+
     Texts without any, null and empty ones stay unchanged, rows without id
     and repeated rows are treated like all others, and an empty table gives no
     rows. The same key gives the same surrogates for the same corpus.
@@ -142,14 +163,25 @@ def replace_personal_data(docs: DataFrame, key: str, *, text: str = "text") -> D
     value, own, new_name = F.col(text).cast("string"), free_name("_text", docs), free_name("_new", docs)
     digest = F.md5(value.cast("binary"))
     found = docs.select(digest.alias(own), F.explode(F.array_distinct(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))).alias("mention"))
-    found = found.withColumn("kind", _kind(F.col("mention")))
     shared_dir(docs.sparkSession)
-    found = found.withColumn("normal", _normal(F.col("kind"), F.col("mention"))).distinct().checkpoint()
+    found = found.distinct().select(own, "mention", F.posexplode(_parts(F.col("mention"))).alias("at", "part")).select(own, "mention", "at", "part.*")
+    found = found.checkpoint()
     named = found.join(assign_surrogates(found, key), ["kind", "normal"])
-    entry = F.struct("mention", _written_like(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("new"))
-    by_text = named.select(own, entry.alias("entry")).groupBy(own).agg(F.map_from_entries(F.collect_list("entry")).alias(new_name))
-    joined = docs.withColumn(own, digest).join(by_text, own, "left")
-    between = F.split(value, ANY, -1)
-    new = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda m: F.try_element_at(F.col(new_name), m))
+    named = named.withColumn("new", _written_like(F.col("written"), F.col("kind"), F.col("surrogate")))
+    is_name = F.col("kind").rlike("male$|family$")
+    # A mention has two parts at most.
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda part: part["new"])
+    whole = named.groupBy(own, "mention").agg(F.array_join(in_order, " ").alias("new"), F.max(is_name).alias("titled"))
+    title = F.when(F.col("titled"), F.regexp_extract("mention", TITLE, 0)).otherwise("")
+    whole = whole.select(own, "mention", F.concat(title, "new").alias("new"), F.lit(None).cast("string").alias("name"))
+    # The names also stand for the same persons where the text leaves out the title.
+    bare = named.where(is_name).groupBy(own, F.col("written").alias("mention")).agg(F.min("new").alias("new")).withColumn("name", F.col("mention"))
+    entries = F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new")
+    by_text = whole.union(bare).groupBy(own).agg(entries, F.array_join(F.collect_list("name"), "|").alias("names"))
+    joined = docs.withColumn(own, digest).join(by_text.select(own, F.struct("new", "names").alias(new_name)), own, "left")
+    names = F.col(new_name)["names"]
+    pattern = F.when(names != "", F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))).otherwise(F.lit(ANY))
+    between = F.split(value, pattern, -1)
+    new = F.transform(F.regexp_extract_all(value, pattern, F.lit(0)), lambda m: F.try_element_at(F.col(new_name)["new"], m))
     rebuilt = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return joined.withColumn(text, F.when(F.col(new_name).isNotNull(), rebuilt).otherwise(F.col(text))).select(*docs.columns)
