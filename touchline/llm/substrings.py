@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from touchline.llm.suffixes import repeated_starts
-from touchline.llm.text import utf8
+from touchline.llm.text import utf8, written
 from touchline.session import run_dir
 
 #: Bytes of an anchor, at most; a shorter one makes fewer stretches but stands elsewhere more often.
@@ -124,12 +124,6 @@ def _repeated(rows: np.ndarray, starts: np.ndarray, pieces: list[bytes], length:
     return rows[of], first + offset, last + offset + length - 1
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, written as a table. Unlike a checkpoint it is compressed, which counts where pieces of text are kept."""
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text", length: int = 400, slice_bytes: int = SLICE, many: int = MANY) -> DataFrame:
     """Cut out of every text each byte of a `length`-byte string that starts at any other place as well.
 
@@ -141,8 +135,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
     """
     folder = run_dir(docs.sparkSession, "repeats")
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    docs = docs.select(F.col(id_col).alias("doc_id"), value.alias("text"))
-    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # rows with one number have the same text
+    docs = docs.select(F.col(id_col).alias("doc_id"), value.alias("text"), F.monotonically_increasing_id().alias("row"))
+    docs = written(docs, f"{folder}/rows")  # row numbers can change when a table is computed again
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _powers(slice_bytes)
@@ -158,9 +152,9 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "n", "anchor", "whole"])
 
     schema = "row long, start long, n long, anchor long, whole long"
-    parts = _written(docs.select("row", "text").mapInArrow(split, schema), f"{folder}/stretches")
+    parts = written(docs.select("row", "text").mapInArrow(split, schema), f"{folder}/stretches")
     kinds = parts.groupBy("anchor", "whole", "n").agg(F.count("row").alias("copies"), F.min(F.struct("row", "start")).alias("one"))
-    kinds = _written(kinds, f"{folder}/kinds")  # joins with a plain table are split where one stretch has very many copies
+    kinds = written(kinds, f"{folder}/kinds")  # joins with a plain table are split where one stretch has very many copies
     several = kinds.groupBy("anchor").agg(F.count("whole").alias("kinds")).where("kinds > 1")
     same = parts.join(kinds.where("copies > 1").select("anchor", "whole", "n"), ["anchor", "whole", "n"])
     same = same.select("row", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
@@ -178,18 +172,18 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
                     start, piece = part["start"], body[part["start"] : part["start"] + part["n"] + length - 1]
                     if part["many"]:
                         hashes = Hashes(np.frombuffer(piece, np.uint8), powers).windows(length).view(np.int64).tolist()
-                        found += [(row, start + i, key, None) for i, key in enumerate(hashes)]
+                        found += [(row, start + i, part["anchor"], window, None) for i, window in enumerate(hashes)]
                     else:
-                        found.append((row, start, part["anchor"], piece))
+                        found.append((row, start, part["anchor"], None, piece))
             for at in range(0, len(found), 10_000):
                 columns = zip(*found[at : at + 10_000])
-                kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary()
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["row", "start", "key", "piece"])
+                kinds = *[pa.int64()] * 4, pa.binary()
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["row", "start", "anchor", "window", "piece"])
 
-    pieces = _written(texts.mapInArrow(fetch, "row long, start long, key long, piece binary"), f"{folder}/pieces")
+    pieces = written(texts.mapInArrow(fetch, "row long, start long, anchor long, window long, piece binary"), f"{folder}/pieces")
     single = pieces.where("piece IS NULL")
-    twice = single.groupBy("key").agg(F.count("row").alias("copies")).where("copies > 1")
-    counted = single.join(twice, "key").select("row", "start", (F.col("start") + length).alias("end"))
+    twice = single.groupBy("anchor", "window").agg(F.count("row").alias("copies")).where("copies > 1")
+    counted = single.join(twice, ["anchor", "window"]).select("row", "start", (F.col("start") + length).alias("end"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of a shard, which holds whole anchors, and report what its pieces share."""
@@ -210,7 +204,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text
         if shard:
             yield result()
 
-    grouped = pieces.where("piece IS NOT NULL").select("key", "row", "start", "piece").repartition("key").sortWithinPartitions("key")
+    grouped = pieces.where("piece IS NOT NULL").select("anchor", "row", "start", "piece").repartition("anchor").sortWithinPartitions("anchor")
     compared = grouped.mapInArrow(compare, "row long, start long, end long")
     spans = same.union(counted).union(compared).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("found"))
 

@@ -20,3 +20,9 @@ def free_name(name: str, frame: DataFrame) -> str:
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text counts as empty."""
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written as a table. Unlike a checkpoint it is compressed."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
