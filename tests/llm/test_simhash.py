@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from touchline.llm import simhash
@@ -35,12 +36,16 @@ def test_bits_are_majorities_over_shingle_hashes():
         assert fingerprint(text.encode(), 4) == expected_print(text)
 
 
-def test_links_connect_all_fingerprints_within_the_distance(spark):
+@pytest.mark.parametrize("many", [5000, 10])
+def test_links_connect_all_fingerprints_within_the_distance(spark, monkeypatch, many):
+    monkeypatch.setattr(simhash, "MANY", many)
     rng = random.Random(5)
     prints = {rng.getrandbits(64) for _ in range(150)}
     for start in list(prints)[:20]:
         for _ in range(12):
             prints.add(start := start ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+    alike = rng.getrandbits(40) << 24  # as of texts that share a long passage
+    prints |= {alike | rng.getrandbits(12) for _ in range(150)} | {alike | rng.getrandbits(24) for _ in range(150)}
     signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
     frame = spark.createDataFrame(list(zip(signed, range(len(signed)))), "fingerprint long, node long")
     near = [(a, b) for (a, p), (b, q) in combinations(enumerate(signed), 2) if ((p ^ q) & (1 << 64) - 1).bit_count() <= 4]

@@ -32,6 +32,8 @@ SEED = 42
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 #: What a shuffled row costs, as a number of compared pairs.
 ROW_COST = 100
+#: Fingerprints with one key that are compared with each other; more are split by further bits.
+MANY = 5_000
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -176,10 +178,14 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     are connected by pairs within the distance are connected by the links, but
     not every such pair has its own link. A task holds the fingerprints with
     one key at a time; copies of a text share a fingerprint, so they don't add
-    to it.
+    to it. Texts with a long passage in common may share a key in great numbers.
+    Such a key is split by the bits outside its part, dealt into distance + 1
+    groups: a pair within the distance agrees in all bits of at least one.
     """
-    ways = []
+    ways, finer = [], []
     for part, (bits, threshold) in enumerate(allocate(*bit_statistics(prints), distance)):
+        others = sorted(set(range(BITS)) - set(bits))
+        finer.append(F.array(*[F.lit(_mask(others[i :: distance + 1])).cast("long") for i in range(distance + 1)]))
         for size in range(threshold + 1):
             ways += [(part, _mask(bits), _mask(flip), size == 0) for flip in combinations(bits, size)]
     literals = [
@@ -189,20 +195,25 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     rows = prints.select("fingerprint", "node", F.explode(F.array(*literals)).alias("way"))
     key = F.col("fingerprint").bitwiseAND(F.col("way.mask")).bitwiseXOR(F.col("way.flip"))
     keyed = rows.select(F.col("way.part").cast("long").alias("part"), key.alias("key"), "fingerprint", "node", F.col("way.home").alias("home"))
+    crowded = keyed.groupBy("part", "key").agg(F.count("node").alias("size")).where(F.col("size") > MANY).select("part", "key", F.lit(True).alias("crowded"))
+    masks = F.when(F.col("crowded"), F.get(F.array(*finer), F.col("part").cast("int"))).otherwise(F.array(F.lit(0).cast("long")))
+    keyed = keyed.join(crowded, ["part", "key"], "left").withColumn("mask", F.explode(masks))
+    keyed = keyed.select("part", "key", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest"), "fingerprint", "node", "home")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             new = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
             rest = new if rest is None else [np.concatenate(pair) for pair in zip(rest, new)]
-            last = (rest[0] == rest[0][-1]) & (rest[1] == rest[1][-1])
+            last = np.logical_and.reduce([column == column[-1] for column in rest[:4]])
             if (end := int(np.argmax(last))) > 50_000:  # the run of the last key may go on in the next batch
                 done, rest = [column[:end] for column in rest], [column[end:] for column in rest]
-                yield _spanning_links(np.stack(done[:2], axis=1), *done[2:], distance)
+                yield _spanning_links(np.stack(done[:4], axis=1), *done[4:], distance)
         if rest is not None:
-            yield _spanning_links(np.stack(rest[:2], axis=1), *rest[2:], distance)
+            yield _spanning_links(np.stack(rest[:4], axis=1), *rest[4:], distance)
 
-    return keyed.repartition("part", "key").sortWithinPartitions("part", "key").mapInArrow(link, "a long, b long")
+    order = "part", "key", "mask", "rest"
+    return keyed.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(
