@@ -52,7 +52,7 @@ def test_transducer_gives_places_and_terms_back():
     assert list(Transducer.build([]).terms()) == [] and Transducer.build([]).places([b"", b"a"]).tolist() == [-1, -1]
 
 
-@pytest.mark.parametrize("limits", [{}, {"MAX_TERMS": 3, "MAX_COUNTED": 4, "SLICE": 10, "BROADCAST_BYTES": 1500}])
+@pytest.mark.parametrize("limits", [{}, {"MAX_TERMS": 3, "MAX_COUNTED": 4, "MAX_WORDS": 9, "SLICE": 10, "BROADCAST_BYTES": 1500}])
 def test_equals_a_plain_count(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(source_audit, name, value)

@@ -13,8 +13,9 @@ time; a larger vocabulary takes more than one reading of the texts.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.text import LOWER_ASCII, utf8
+from touchline.llm.text import LOWER_ASCII, utf8, written
 from touchline.llm.transducer import Transducer
-from touchline.session import shared_dir
+from touchline.session import run_dir
 
 #: Keeps letters and all bytes beyond ASCII, A-Z in lower case; everything else becomes a space.
 TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in LOWER_ASCII)
@@ -32,6 +33,9 @@ TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in LOWER_A
 SLICE = 4_000_000
 #: Different terms that a task counts before it hands the counts on.
 MAX_COUNTED = 300_000
+#: Words that a task numbers before it counts them.
+MAX_WORDS = 4_000_000
+LOWER_HALF = 0xFFFFFFFF
 #: Terms of one transducer.
 MAX_TERMS = 250_000
 #: Transducers that workers hold at a time.
@@ -52,27 +56,35 @@ def terms_of(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(language and term, documents) from (lang, text)."""
-    counts: dict[bytes, Counter] = defaultdict(Counter)
+def _tally(batches: Iterator[pa.RecordBatch], *, once: bool = False) -> Iterator[tuple[list, list[bytes], np.ndarray, np.ndarray]]:
+    """(groups, terms, pairs, counts) of texts, which are the last column; the others name a text's group.
 
-    def flush() -> pa.RecordBatch:
-        keys = [lang + b"\0" + term for lang, found in counts.items() for term in found]
-        numbers = [n for found in counts.values() for n in found.values()]
-        counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(numbers, pa.int64())], names=["key", "documents"])
+    A pair has the group's place in its upper half and the term's in its lower one. With `once`, a text counts each term once.
+    """
+    while True:
+        groups, terms, found, size = defaultdict(count().__next__), defaultdict(count().__next__), [], 0
+        for batch in batches:
+            *names, texts = map(utf8, batch.columns)
+            for group, text in zip(zip(*names), texts):
+                upper = groups[group] << 32
+                numbers = [np.fromiter(map(terms.__getitem__, some), np.int64, len(some)) for some in terms_of(text)]
+                if once and numbers:
+                    numbers = [np.unique(np.concatenate(numbers))]
+                found += [some + upper for some in numbers]
+                size += sum(map(len, numbers))
+            if size > MAX_WORDS or len(terms) > MAX_COUNTED:
+                break
+        if not groups:
+            return
+        if size:
+            yield list(groups), list(terms), *np.unique(np.concatenate(found), return_counts=True)
 
-    size = 0
-    for batch in batches:
-        for lang, text in zip(*map(utf8, batch.columns)):
-            found = counts[lang]
-            size -= len(found)
-            found.update(set().union(*terms_of(text)))
-            size += len(found)
-            if size > MAX_COUNTED:
-                yield flush()
-                size = 0
-    yield flush()
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(language and term, documents) from (lang, text)."""
+    for groups, terms, pairs, counts in _tally(batches, once=True):
+        keys = [groups[pair >> 32][0] + b"\0" + terms[pair & LOWER_HALF] for pair in pairs.tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(counts)], names=["key", "documents"])
 
 
 def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,44 +114,36 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([numbers, pa.array(terms, pa.binary()).cast(pa.string())], names=["ordinal", "term"])
 
 
-def _term_counts(docs: DataFrame, transducers: DataFrame) -> DataFrame:
-    """(lang, source, ordinal, n): how often each source of `docs` uses the terms of `transducers`."""
+def _term_counts(docs: DataFrame, transducers: DataFrame, path: str) -> DataFrame:
+    """(lang, source, ordinal, n): how often each source of `docs` uses the terms of `transducers`; a table at `path`."""
     shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in transducers.orderBy("ordinal").collect()])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(ordinal, first, Transducer.loads(data)) for ordinal, first, data in shared.value]
-        counts: dict[tuple[bytes, bytes], Counter] = defaultdict(Counter)
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, source), found in counts.items():
-                keys = sorted([lang + b"\0" + term for term in found])
-                starts = [bisect_left(keys, first) for _, first, _ in parts] + [len(keys)]
-                for (ordinal, _, transducer), start, end in zip(parts, starts, starts[1:]):
-                    if start == end:
-                        continue
-                    places = transducer.places(keys[start:end])
-                    kept = np.flatnonzero(places >= 0)
-                    numbers = [found[keys[start + i][len(lang) + 1 :]] for i in kept.tolist()]
-                    names = [pa.array([name] * len(kept), pa.binary()).cast(pa.string()) for name in (lang, source)]
-                    columns = [*names, pa.array(places[kept] + ordinal), pa.array(numbers, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "ordinal", "n"])
-            counts.clear()
-
-        size = 0
-        for batch in batches:
-            for lang, source, text in zip(*map(utf8, batch.columns)):
-                found = counts[lang, source]
-                size -= len(found)
-                for terms in terms_of(text):
-                    found.update(terms)
-                size += len(found)
-                if size > MAX_COUNTED:
-                    yield from flush()
-                    size = 0
-        yield from flush()
-
-    rows = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, ordinal long, n long")
-    found = rows.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")).checkpoint()
+
+        def ordinals(keys: list[bytes]) -> np.ndarray:
+            """Of sorted keys; -1 for a key that no transducer has."""
+            starts = [bisect_left(keys, first) for _, first, _ in parts] + [len(keys)]
+            found = [np.full(starts[0], -1)]
+            for (ordinal, _, transducer), start, end in zip(parts, starts, starts[1:]):
+                places = transducer.places(keys[start:end])
+                found.append(np.where(places < 0, -1, places + ordinal))
+            return np.concatenate(found)
+
+        for groups, terms, pairs, numbers in _tally(batches):
+            group, term = pairs >> 32, pairs & LOWER_HALF
+            langs, sources = (pa.array(names, pa.binary()).cast(pa.string()) for names in zip(*groups))
+            for lang in {name for name, _ in groups}:
+                rows = np.flatnonzero(np.array([name == lang for name, _ in groups])[group])
+                used = sorted(np.unique(term[rows]).tolist(), key=terms.__getitem__)
+                at = np.full(len(terms), -1)
+                at[used] = ordinals([lang + b"\0" + terms[number] for number in used])
+                rows = rows[at[term[rows]] >= 0]
+                columns = [langs.take(pa.array(group[rows])), sources.take(pa.array(group[rows])), pa.array(at[term[rows]]), pa.array(numbers[rows])]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "ordinal", "n"])
+
+    rows = docs.select("lang", "source", "text").mapInArrow(recount, "lang string, source string, ordinal long, n long")
+    found = written(rows.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")), path)
     shared.destroy()
     return found
 
@@ -171,7 +175,8 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _share(count: str, total: str) -> Column:
     """1 + floor(SCALE * (count + 1) / total), exact for counts of any size."""
-    return F.expr(f"1 + (CAST({SCALE} AS DECIMAL(10)) * CAST({count} + 1 AS DECIMAL(20))) DIV CAST({total} AS DECIMAL(20))")
+    large = f"(CAST({SCALE} AS DECIMAL(10)) * CAST({count} + 1 AS DECIMAL(20))) DIV CAST({total} AS DECIMAL(20))"
+    return F.expr(f"1 + IF({count} < {2**63 // SCALE - 1}, ({SCALE}L * ({count} + 1)) DIV {total}, {large})")
 
 
 def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200) -> DataFrame:
@@ -192,7 +197,7 @@ def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200)
     left out, so their names don't matter.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
+    folder = run_dir(spark, "source-audit")
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     found = docs.select("lang", "text").mapInArrow(_document_counts, "key binary, documents long")
     kept = found.groupBy("key").agg(F.sum("documents").alias("n")).where(F.col("n") >= least_documents).select("key")
@@ -204,7 +209,8 @@ def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200)
     sizes = transducers.select("ordinal", F.length("data")).orderBy("ordinal").collect()  # one row per MAX_TERMS terms or range
     for ordinal, size in [*sizes, (None, BROADCAST_BYTES + 1)]:
         if size > room and some:
-            counts = counts.unionByName(_term_counts(docs, transducers.where(F.col("ordinal").between(some[0], some[-1]))))
+            here = transducers.where(F.col("ordinal").between(some[0], some[-1]))
+            counts = counts.unionByName(_term_counts(docs, here, f"{folder}/counts-{some[0]}"))
             room, some = BROADCAST_BYTES, []
         some.append(ordinal)
         room -= size
@@ -222,7 +228,7 @@ def audit_sources(docs: DataFrame, *, least_documents: int = 3, top: int = 200)
     # A language may hold most terms, so its row is repeated and its terms are dealt out among the copies.
     languages = languages.withColumn("part", F.explode(F.expr(f"sequence(0L, {SPREAD - 1}L)")))
     shares = counts.join(groups, ["lang", "source"]).select("lang", "ordinal", "n", F.struct("number", _share("n", "total").alias("p")).alias("share"))
-    terms = shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.collect_list("share").alias("used"))
+    terms = written(shares.groupBy("lang", "ordinal").agg(F.sum("n").alias("n"), F.collect_list("share").alias("used")), f"{folder}/terms")
     terms = terms.withColumn("part", F.col("ordinal") % SPREAD).join(languages, ["lang", "part"])
 
     sums = terms.select("lang", "unused", "used").mapInArrow(_pair_sums, "lang string, number long, other long, value long")
