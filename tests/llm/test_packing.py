@@ -45,6 +45,23 @@ def test_bins_keep_every_limit():
     assert len(bins) < 1.15 * max(needs.sum(axis=0) / limits)
 
 
+def test_the_next_in_a_bin_points_most_in_the_direction_of_the_room():
+    rng = np.random.default_rng(2)
+    needs = np.stack([rng.integers(1, 65, 200), np.ones(200, int), rng.integers(0, 33, 200)], axis=1).astype(float)
+    limits = np.array([64.0, 4, 32])
+    left = set(range(200))
+    for members in place(needs, limits):
+        room = limits.copy()
+        for row in members:
+            fits = [i for i in left if (needs[i] <= room).all()]
+            best = max(needs[i] / limits @ (room / limits) for i in fits)
+            assert row in fits and np.isclose(needs[row] / limits @ (room / limits), best)
+            left.remove(row)
+            room -= needs[row]
+        assert not any((needs[i] <= room).all() for i in left)
+    assert not left
+
+
 def test_pieces_cover_every_id_once(spark, tokenizer):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["alpha", "beta", "gamma,", "δ"], k=rng.choice([0, 1, 30, 400]))) for _ in range(150)] + [None, ""]
