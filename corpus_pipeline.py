@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept and returns the same
 columns, but for the last, which returns the packed pieces. Stages are written
 to Parquet and read again, so a lost executor or a restart costs one stage at
-most, and every stage can be inspected.
+most, and every stage can be inspected. The stages limit the session's Arrow
+batches, as they hand whole texts to Python.
 """
 
 from __future__ import annotations
@@ -18,20 +19,33 @@ from touchline.llm.secrets import redact_secrets
 from touchline.llm.simhash import keep_one
 from touchline.session import run_dir
 
+#: Texts that go to a Python worker at a time. Both sides hold a batch in memory, and keep the room for the next.
+BATCH_ROWS = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to BATCH_ROWS; a smaller setting stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier puts into class 0."""
+    limit_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return docs.where(quality_score(fit_quality(docs, labels))("text") >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with fingerprints within four bits."""
+    limit_batches(spark)
     return keep_one(docs, shingle=4, distance=4)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts, and drop texts that are mostly such passages."""
+    limit_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the texts and place them in sequences of 2,048 tokens."""
+    limit_batches(spark)
     return pack(docs, tokenizer_path(), length=2048)
 
 
