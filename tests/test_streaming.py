@@ -203,6 +203,19 @@ def test_empty_batch_passes_through_the_live_job(spark, data_dir, scratch):
     assert read_archive(spark, job.archive_path).count() == 0
 
 
+def test_batch_is_cached_only_for_several_readers(spark, monkeypatch):
+    from touchline.streaming import archive
+
+    cached = []
+    monkeypatch.setattr(archive, "archive_batch", lambda batch, *rest: cached.append(batch.storageLevel.useMemory))
+    batch = spark.createDataFrame([(0, 1)], "partition int, offset long")
+    LiveJob(archive_path="unused", tag="t")(batch, 0)
+    LiveJob(archive_path="unused", tag="t", quarantine_sink=lambda df, e: None)(
+        batch.selectExpr("*", "'' AS value", "'unparsable' AS reason"), 1
+    )
+    assert cached == [False, True]
+
+
 def test_processing_time_trigger_paces_capped_batches(spark, data_dir, scratch):
     import time
     from datetime import datetime
