@@ -40,6 +40,21 @@ def test_retried_batch_does_not_duplicate(spark, data_dir, scratch):
     assert read_archive(spark, archive).count() == 310
 
 
+def test_batch_with_just_the_archive_columns_is_written_as_it_is(spark, data_dir, scratch, monkeypatch):
+    batch = decoded_batch(spark, data_dir).limit(20).localCheckpoint()
+    other = batch.select(F.lit("x").alias("reason"), *reversed(batch.columns))
+    selected = []
+    select = type(batch).select
+    with monkeypatch.context() as patch:
+        patch.setattr(type(batch), "select", lambda df, *columns: selected.append(df) or select(df, *columns))
+        archive_batch(batch, 0, f"{scratch}/same", "t")
+        assert not selected
+        archive_batch(other, 0, f"{scratch}/other", "t")
+        assert selected == [other]
+    for name in ("same", "other"):
+        assert_same_rows(read_archive(spark, f"{scratch}/{name}").collect(), batch.collect())
+
+
 def test_restart_after_failure_mid_batch(spark, data_dir, scratch):
     topic = topic_files(spark, data_dir, scratch, 700)
     checkpoint = f"{scratch}/checkpoint"
